@@ -1,0 +1,20 @@
+"""Size checks before a broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that the jobs broadcast to every executor.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Hint a broadcast only after counting at most ``max_rows + 1`` rows.
+
+    A larger side is returned unhinted, so Spark plans a shuffle join (or
+    adaptive execution picks a broadcast from runtime sizes).
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
