@@ -104,7 +104,7 @@ class TableStore:
     def append(self, name: str, df: DataFrame, partition_by: str | None = DATE_COLUMN) -> DataFrame:
         """Add ``df`` to the table, creating it if missing; nothing is removed."""
         if self.exists(name):
-            df.select(*self.read(name).columns).write.insertInto(self.qualified(name))
+            df.select(*self.spark.table(self.qualified(name)).columns).write.insertInto(self.qualified(name))
         else:
             self.overwrite(name, df, partition_by)
         return self.read(name)
@@ -118,7 +118,8 @@ class TableStore:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
 
     def _replace_days_from(self, name: str, scratch: str) -> None:
-        target_columns = self.read(name).columns
+        # insertInto matches columns by position, in the table's physical order.
+        target_columns = self.spark.table(self.qualified(name)).columns
         with dynamic_partition_overwrite(self.spark):
             self.read(scratch).select(*target_columns).write.insertInto(self.qualified(name), overwrite=True)
 
@@ -142,6 +143,23 @@ class TableStore:
             self._drop(scratch)
         return self.read(name)
 
+    def replace_whole_partitioned(self, name: str, df: DataFrame) -> DataFrame:
+        """Replace a partitioned table with ``df`` after computing it into a scratch table.
+
+        ``df`` may read the table it replaces; days it no longer has are dropped.
+        """
+        scratch = self._scratch(df, DATE_COLUMN)
+        try:
+            if not self.exists(name):
+                self.overwrite(name, self.read(scratch), DATE_COLUMN)
+            else:
+                self._replace_days_from(name, scratch)
+                kept = set(self.days(scratch))
+                self.drop_days(name, [d for d in self.days(name) if d is not None and d not in kept])
+        finally:
+            self._drop(scratch)
+        return self.read(name)
+
     def delete_date_range(self, name: str, start, end) -> DataFrame:
         """Remove every row whose day lies in the inclusive window; reversed bounds remove nothing."""
         if self.exists(name) and str(start) <= str(end):
@@ -168,6 +186,24 @@ class TableStore:
             self._drop(scratch)
         return self.read(name)
 
+    def replace_days(self, name: str, df: DataFrame, days: Iterable[dt.date | None]) -> DataFrame:
+        """Make each listed day hold exactly ``df``'s rows of that day; unlisted days stay.
+
+        Like ``reload_date_range`` for a set of days that need not be
+        contiguous; listed days left without rows are dropped.
+        """
+        scratch = self._scratch(df, DATE_COLUMN)
+        try:
+            if not self.exists(name):
+                self.overwrite(name, self.read(scratch), DATE_COLUMN)
+            else:
+                self._replace_days_from(name, scratch)
+            loaded = set(self.days(scratch))
+            self.drop_days(name, [d for d in days if d is not None and d not in loaded])
+        finally:
+            self._drop(scratch)
+        return self.read(name)
+
     def upsert_by_key(self, name: str, df: DataFrame, keys: Sequence[str] = (DATE_COLUMN, "review_id")) -> DataFrame:
         """Replace stored rows whose key matches an incoming row; keep the rest.
 
