@@ -33,7 +33,7 @@ def lookup(spark: SparkSession, folder: str) -> DataFrame:
     return load_state_lookup(tables.state_regions(spark, folder))
 
 
-def new_store(spark: SparkSession, label: str) -> TableStore:
+def new_store(spark: SparkSession, label: str, writers: int | None = None) -> TableStore:
     """A fresh database for one run of a job, below the shared folder."""
     location = new_run_folder(spark, label)
-    return TableStore(spark, f"{label}_{uuid.uuid4().hex[:12]}", location)
+    return TableStore(spark, f"{label}_{uuid.uuid4().hex[:12]}", location, writers=writers)

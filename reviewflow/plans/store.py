@@ -55,10 +55,18 @@ def dynamic_partition_overwrite(spark: SparkSession):
 
 
 class TableStore:
-    """Tables of one database, each partitioned by ``partition_date``."""
+    """Tables of one database, each partitioned by ``partition_date``.
 
-    def __init__(self, spark: SparkSession, database: str, location: str | None = None):
+    ``writers`` fixes how many tasks write a partitioned table. Left unset,
+    rows are rebalanced by day and adaptive execution sizes the files,
+    splitting a hot day over several tasks: the right choice for large
+    tables. A fixed count suits small tables with many days, where one
+    coalesced task would otherwise create every day's file in turn.
+    """
+
+    def __init__(self, spark: SparkSession, database: str, location: str | None = None, writers: int | None = None):
         self.spark = spark
+        self.writers = writers
         self.database = database
         self.location = location
         where = f" LOCATION '{location}'" if location else ""
@@ -89,7 +97,9 @@ class TableStore:
     # writes ----------------------------------------------------------
     def overwrite(self, name: str, df: DataFrame, partition_by: str | None = DATE_COLUMN) -> DataFrame:
         """Replace the whole table with ``df``."""
-        if partition_by:
+        if partition_by and self.writers:
+            df = df.repartition(self.writers, partition_by)
+        elif partition_by:
             # Cluster rows by day so each day is written by few tasks; adaptive
             # execution still splits a hot day into several files.
             df = df.hint("rebalance", partition_by)
