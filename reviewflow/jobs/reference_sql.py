@@ -249,3 +249,48 @@ walk AS (
 )
 SELECT capture_id, "offset", pos, review_id, partition_date FROM walk
 WHERE partition_date BETWEEN lo AND hi AND (stop_at IS NULL OR "offset" * 100000 + pos < stop_at)"""
+
+
+def _suffixed(cte: str, suffix: str) -> str:
+    """The staging-and-mart CTE chain with every CTE name suffixed, so two builds fit in one query."""
+    for name in ("loads", "latest", "readable", "elements", "staged", "inputs", "mart"):
+        cte = cte.replace(f"{name} AS (", f"{name}{suffix} AS (").replace(f"FROM {name}\n", f"FROM {name}{suffix}\n")
+        cte = cte.replace(f"FROM {name})", f"FROM {name}{suffix})").replace(f"FROM {name} ", f"FROM {name}{suffix} ")
+        cte = cte.replace(f"FROM {name},", f"FROM {name}{suffix},")
+    return cte
+
+
+_WINDOW = "partition_date BETWEEN DATE '2024-02-10' AND DATE '2024-02-16'"
+# The mart chain over raw rows of the default window only (dedup within the window).
+WINDOW_MART_CTE = _suffixed(
+    MART_CTE.replace("SELECT DISTINCT file_name, partition_date, json_extract, loaded_at FROM review_files",
+                     f"SELECT DISTINCT file_name, partition_date, json_extract, loaded_at FROM review_files WHERE {_WINDOW}"),
+    "_w",
+)
+WINDOW_STAGED_CTE = _suffixed(
+    STAGED_CTE.replace("SELECT DISTINCT file_name, partition_date, json_extract, loaded_at FROM review_files",
+                       f"SELECT DISTINCT file_name, partition_date, json_extract, loaded_at FROM review_files WHERE {_WINDOW}"),
+    "_w",
+)
+
+REVIEW_AGGREGATE_WINDOW = "WITH " + WINDOW_MART_CTE + "\nSELECT * FROM mart_w"
+
+RELOAD_MART_WINDOW = "WITH " + MART_CTE + ",\n" + WINDOW_MART_CTE + f"""
+SELECT * FROM mart WHERE partition_date IS NULL OR NOT ({_WINDOW})
+UNION ALL
+SELECT * FROM mart_w"""
+
+MART_APPEND_INCREMENT = "WITH " + WINDOW_MART_CTE + """
+SELECT * FROM mart_w UNION ALL SELECT * FROM mart_w"""
+
+UPSERT_STAGING_BY_KEY = "WITH " + STAGED_CTE + ",\n" + WINDOW_STAGED_CTE + """
+SELECT partition_date, review_id, file_name, CAST(pos AS INTEGER) AS pos FROM staged s
+WHERE NOT EXISTS (SELECT 1 FROM staged_w w
+                  WHERE w.partition_date IS NOT DISTINCT FROM s.partition_date AND w.review_id IS NOT DISTINCT FROM s.review_id)
+UNION ALL
+SELECT partition_date, review_id, file_name, CAST(pos AS INTEGER) AS pos FROM staged_w"""
+
+REPLAY_DAILY_RUNS = "WITH " + RAW_ELEMENTS_CTE + """
+SELECT partition_date, json_extract_string(doc, '$.id') AS review_id, file_name, CAST(pos AS INTEGER) AS pos
+FROM elements WHERE partition_date IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY partition_date, json_extract_string(doc, '$.id') ORDER BY file_name, pos) = 1"""

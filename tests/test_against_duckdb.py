@@ -43,3 +43,20 @@ def test_staged_keys_match_duckdb(spark, sf01):
     got = rows_of(models.stage_reviews_full_build(spark, sf01).drop("review_json"))
     ok, why = same_rows(got, duck(sf01, sql.STAGED_REVIEW_KEYS))
     assert ok, why
+
+
+WRITING_CASES = {
+    "review_aggregate_window": (marts.review_aggregate_window, sql.REVIEW_AGGREGATE_WINDOW),
+    "reload_mart_window": (marts.reload_mart_window, sql.RELOAD_MART_WINDOW),
+    "mart_append_increment": (marts.mart_append_increment, sql.MART_APPEND_INCREMENT),
+    "upsert_staging_by_key": (models.upsert_staging_by_key, sql.UPSERT_STAGING_BY_KEY),
+    "replay_daily_runs": (models.replay_daily_runs, sql.REPLAY_DAILY_RUNS),
+    "delete_date_range": (raw.delete_date_range, sql.DELETE_DATE_RANGE),
+}
+
+
+@pytest.mark.parametrize("name", sorted(WRITING_CASES))
+def test_writing_jobs_match_duckdb(spark, name, odd):
+    job, statement = WRITING_CASES[name]
+    ok, why = same_rows(rows_of(job(spark, odd)), duck(odd, statement))
+    assert ok, why
