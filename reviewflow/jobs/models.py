@@ -130,7 +130,7 @@ def approx_unique_reviews_by_week(spark: SparkSession, folder: str) -> DataFrame
     return reports.approx_unique_reviews_by_week(common.raw(spark, folder), common.lookup(spark, folder))
 
 
-def _reference_key_matches(spark: SparkSession, folder: str, entity: str) -> DataFrame:
+def _keyed_partner_matches(spark: SparkSession, folder: str, entity: str) -> DataFrame:
     staged = replay_daily(common.raw(spark, folder))
     reviews = entities.project_reviews(staged).select("partition_date", "review_id", f"{entity}_id")
     project = entities.project_users if entity == "user" else entities.project_venues
@@ -140,14 +140,14 @@ def _reference_key_matches(spark: SparkSession, folder: str, entity: str) -> Dat
     return joined.select("partition_date", "review_id", f"{entity}_id", F.coalesce("matches", F.lit(0)).cast("long").alias("matches"))
 
 
-def join_users_reference_keys(spark: SparkSession, folder: str) -> DataFrame:
+def user_matches_ignoring_day(spark: SparkSession, folder: str) -> DataFrame:
     """User rows each review meets when days load separately and the join ignores the day."""
-    return _reference_key_matches(spark, folder, "user")
+    return _keyed_partner_matches(spark, folder, "user")
 
 
-def join_venues_reference_keys(spark: SparkSession, folder: str) -> DataFrame:
+def venue_matches_ignoring_day(spark: SparkSession, folder: str) -> DataFrame:
     """Venue rows each review meets when days load separately and the join ignores the day."""
-    return _reference_key_matches(spark, folder, "venue")
+    return _keyed_partner_matches(spark, folder, "venue")
 
 
 def state_lookup_load(spark: SparkSession, folder: str) -> DataFrame:

@@ -68,7 +68,7 @@ def run_history(store: TableStore, pages: DataFrame, runs: DataFrame, lookup: Da
     """Replay every fetch run in request order, carrying all tables between runs.
 
     The run list is schedule metadata (one row per request), so it is read
-    on the driver to order the runs; each run's work is a set of Spark jobs.
+    on Spark's driver to order the runs; each run's work is a set of Spark jobs.
     Rejected requests are recorded in a table instead of being run.
     """
     landing = landing or f"{store.location}/landing"

@@ -3,7 +3,7 @@
 import pytest
 
 from reviewflow.jobs import feed, marts, models, raw
-from reviewflow.jobs import reference_sql as sql
+from reviewflow.jobs import restated_sql as sql
 from tests.helpers import duck, rows_of, same_rows
 
 CASES = {

@@ -1,4 +1,7 @@
-"""Feed cut, run windows and landing on made-up pages and requests."""
+"""Feed cut, run windows and landing.
+
+The feed pages, reviews and fetch requests below are made up for the tests.
+"""
 
 import datetime as dt
 import json
