@@ -294,3 +294,72 @@ REPLAY_DAILY_RUNS = "WITH " + RAW_ELEMENTS_CTE + """
 SELECT partition_date, json_extract_string(doc, '$.id') AS review_id, file_name, CAST(pos AS INTEGER) AS pos
 FROM elements WHERE partition_date IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY partition_date, json_extract_string(doc, '$.id') ORDER BY file_name, pos) = 1"""
+
+STAMP_PARTITION_DATE = "WITH " + FEED_RECORDS_CTE + """
+SELECT capture_id, "offset", pos, review_id, partition_date, partition_date IS NOT NULL AS parse_ok FROM dated"""
+
+PAGE_MAX_DATE = "WITH " + FEED_RECORDS_CTE + """
+SELECT r.capture_id, r."offset", CAST(json_array_length(r.j) AS BIGINT) AS record_count, max(d.partition_date) AS max_date
+FROM readable r LEFT JOIN dated d ON d.capture_id = r.capture_id AND d."offset" = r."offset"
+GROUP BY r.capture_id, r."offset", r.j"""
+
+LATE_DATED_REVIEWS = "WITH " + RAW_ELEMENTS_CTE + """,
+days AS (
+    SELECT partition_date, file_name, CAST(pos AS INTEGER) AS pos, json_extract_string(doc, '$.id') AS review_id,
+           CASE WHEN json_type(doc, '$.date') = 'VARCHAR'
+                     AND regexp_matches(json_extract_string(doc, '$.date'), '^[0-9]{4}-[0-9]{2}-[0-9]{2}T')
+                THEN TRY_CAST(left(json_extract_string(doc, '$.date'), 10) AS DATE) END AS review_day
+    FROM elements WHERE partition_date IS NOT NULL
+)
+SELECT partition_date, file_name, pos, review_id, review_day, CAST(partition_date - review_day AS INTEGER) AS day_gap
+FROM days WHERE review_day IS NOT NULL AND review_day <> partition_date"""
+
+
+def _flag(path: str) -> str:
+    return f"(json_type(doc, '{path}') = 'BOOLEAN' AND json_extract_string(doc, '{path}') = 'true')"
+
+
+FLAGGED_REVIEWS_COUNTED = "WITH " + STAGED_CTE + f""",
+flags AS (SELECT partition_date, {_flag('$.deleted')} AS d, {_flag('$.user.banned')} AS b, {_flag('$.user.deleted')} AS g FROM staged)
+SELECT partition_date, CAST(count(*) AS BIGINT) AS staged, CAST(count(*) FILTER (WHERE d) AS BIGINT) AS deleted_reviews,
+       CAST(count(*) FILTER (WHERE b) AS BIGINT) AS banned_users, CAST(count(*) FILTER (WHERE g) AS BIGINT) AS deleted_users,
+       CAST(count(*) FILTER (WHERE d OR b OR g) AS BIGINT) AS any_flag
+FROM flags GROUP BY partition_date"""
+
+COUNTRY_ALIAS_REPORT = "WITH " + MART_CTE + """
+SELECT country_raw,
+       CASE country_raw WHEN 'England' THEN 'GB' WHEN 'United States' THEN 'US' WHEN 'USA' THEN 'US' ELSE country_raw END AS country_code,
+       CAST(count(*) AS BIGINT) AS reviews,
+       coalesce(country_raw IN ('England', 'United States', 'USA'), FALSE) AS changed
+FROM inputs GROUP BY country_raw"""
+
+MART_TOTALS_RECONCILE = "WITH " + MART_CTE + """,
+s AS (SELECT partition_date, count(*) AS n FROM staged GROUP BY partition_date),
+m AS (SELECT partition_date, sum(review_count) AS n FROM mart GROUP BY partition_date),
+days AS (SELECT partition_date FROM s UNION SELECT partition_date FROM m)
+SELECT d.partition_date, CAST(coalesce(s.n, 0) AS BIGINT) AS staged_reviews, CAST(coalesce(m.n, 0) AS BIGINT) AS mart_reviews,
+       CAST(coalesce(m.n, 0) - coalesce(s.n, 0) AS BIGINT) AS difference, coalesce(m.n, 0) = coalesce(s.n, 0) AS balanced
+FROM days d
+LEFT JOIN s ON s.partition_date IS NOT DISTINCT FROM d.partition_date
+LEFT JOIN m ON m.partition_date IS NOT DISTINCT FROM d.partition_date"""
+
+CHECK_ROW_COUNT = "WITH " + STAGED_CTE + f""",
+n AS (SELECT count({_number('$.score')}) AS non_null FROM staged)
+SELECT CAST(t.threshold AS BIGINT) AS threshold, CAST(n.non_null AS BIGINT) AS non_null, n.non_null > t.threshold AS passed
+FROM n, (VALUES (0), (1000), (1000000)) t(threshold)"""
+
+DOCUMENTED_DOMAIN_VIOLATIONS = "WITH " + STAGED_CTE + f""",
+v AS (
+    SELECT {_number('$.score')} AS score, {_text('$.user.type')} AS user_type,
+           CASE {_text('$.venue.country')} WHEN 'England' THEN 'GB' WHEN 'United States' THEN 'US' WHEN 'USA' THEN 'US'
+                ELSE {_text('$.venue.country')} END AS country
+    FROM staged
+)
+SELECT 'score_range' AS rule, CAST(count(score) AS BIGINT) AS checked,
+       CAST(count(*) FILTER (WHERE score < 1 OR score > 10) AS BIGINT) AS violations FROM v
+UNION ALL
+SELECT 'user_type', CAST(count(user_type) AS BIGINT),
+       CAST(count(*) FILTER (WHERE user_type NOT IN ('FAN', 'CELEBRITY', 'DAVE')) AS BIGINT) FROM v
+UNION ALL
+SELECT 'country_code', CAST(count(country) AS BIGINT),
+       CAST(count(*) FILTER (WHERE NOT regexp_full_match(country, '[A-Z]{{2}}')) AS BIGINT) FROM v"""

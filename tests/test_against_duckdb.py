@@ -27,6 +27,14 @@ CASES = {
     "overlapping_run_days": (feed.overlapping_run_days, sql.OVERLAPPING_RUN_DAYS),
     "scan_feed_pages": (feed.scan_feed_pages, sql.SCAN_FEED_PAGES),
     "cut_feed_at_window": (feed.cut_feed_at_window, sql.CUT_FEED_AT_WINDOW),
+    "stamp_partition_date": (feed.stamp_partition_date, sql.STAMP_PARTITION_DATE),
+    "page_max_date": (feed.page_max_date, sql.PAGE_MAX_DATE),
+    "late_dated_reviews": (raw.late_dated_reviews, sql.LATE_DATED_REVIEWS),
+    "flagged_reviews_counted": (models.flagged_reviews_counted, sql.FLAGGED_REVIEWS_COUNTED),
+    "country_alias_report": (models.country_alias_report, sql.COUNTRY_ALIAS_REPORT),
+    "mart_totals_reconcile": (marts.mart_totals_reconcile, sql.MART_TOTALS_RECONCILE),
+    "check_row_count": (models.check_row_count, sql.CHECK_ROW_COUNT),
+    "documented_domain_violations": (models.documented_domain_violations, sql.DOCUMENTED_DOMAIN_VIOLATIONS),
 }
 
 
