@@ -36,18 +36,25 @@ def join_state_regions(df: DataFrame, lookup: DataFrame, code: str = "state_code
     return joined.drop("_lookup_code")
 
 
-def join_venues(reviews: DataFrame, venues: DataFrame, keys=("venue_id", "review_id")) -> DataFrame:
-    """Left join of reviews to venue rows on ``keys`` (plain equality: NULL matches nothing)."""
+def _left_join(left: DataFrame, right: DataFrame, keys, null_safe=()) -> DataFrame:
     keys = list(keys)
-    others = [c for c in venues.columns if c not in keys and c not in reviews.columns]
-    return reviews.join(venues.select(*keys, *others), keys, "left")
+    others = [c for c in right.columns if c not in keys and c not in left.columns]
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *others)
+    cond = [left[k].eqNullSafe(r[f"_r_{k}"]) if k in null_safe else left[k] == r[f"_r_{k}"] for k in keys]
+    return left.join(r, cond, "left").drop(*[f"_r_{k}" for k in keys])
 
 
-def join_users(reviews: DataFrame, users: DataFrame, keys=("user_id", "review_id")) -> DataFrame:
-    """Left join of reviews to user rows on ``keys`` (plain equality: NULL matches nothing)."""
-    keys = list(keys)
-    others = [c for c in users.columns if c not in keys and c not in reviews.columns]
-    return reviews.join(users.select(*keys, *others), keys, "left")
+def join_venues(reviews: DataFrame, venues: DataFrame, keys=("venue_id", "review_id"), null_safe=()) -> DataFrame:
+    """Left join of reviews to venue rows on ``keys``; ids compare plainly (NULL matches nothing).
+
+    Keys listed in ``null_safe`` (the day, when it is added) match NULL to NULL.
+    """
+    return _left_join(reviews, venues, keys, null_safe)
+
+
+def join_users(reviews: DataFrame, users: DataFrame, keys=("user_id", "review_id"), null_safe=()) -> DataFrame:
+    """Left join of reviews to user rows on ``keys``; ids compare plainly (NULL matches nothing)."""
+    return _left_join(reviews, users, keys, null_safe)
 
 
 def review_count() -> F.Column:
@@ -77,14 +84,13 @@ def review_aggregate_from_tables(reviews: DataFrame, venues: DataFrame, users: D
     """The aggregate from the typed tables by their keyed joins.
 
     With ``day_keys`` the joins also match the day, so a review staged on
-    two days meets only its own venue and user rows.
+    two days meets only its own venue and user rows; without it a fact row
+    can meet the venue and user rows of its other days too.
     """
     extra = ("partition_date",) if day_keys else ()
-    v = venues.select(*(("venue_id", "review_id") + extra), "country_code", "state_code", "city_name", "price_level")
-    u = users.select(*(("user_id", "review_id") + extra), "user_type")
+    v = venues.select("venue_id", "review_id", *extra, "country_code", "state_code", "city_name", "price_level")
+    u = users.select("user_id", "review_id", *extra, "user_type")
     r = reviews.select("partition_date", "review_id", "venue_id", "user_id", "review_score")
-    if not day_keys:
-        v = v.withColumnRenamed("partition_date", "_v_day") if "partition_date" in v.columns else v
-    joined = join_users(join_venues(r, v, ("venue_id", "review_id") + extra), u, ("user_id", "review_id") + extra)
-    inputs = joined.withColumnRenamed("country_code", "country_raw")
-    return review_aggregate(inputs, lookup)
+    with_venue = join_venues(r, v, ("venue_id", "review_id") + extra, null_safe=extra)
+    joined = join_users(with_venue, u, ("user_id", "review_id") + extra, null_safe=extra)
+    return review_aggregate(joined.withColumnRenamed("country_code", "country_raw"), lookup)
