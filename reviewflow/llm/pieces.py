@@ -11,9 +11,10 @@ character itself is then a character without a piece, and survives as bytes.
 
 from __future__ import annotations
 
-import math
 import os
 import re
+from collections import defaultdict
+from collections.abc import Iterable
 
 import numpy as np
 import pandas as pd
@@ -26,93 +27,124 @@ MARKER = "▁"
 UNKNOWN_PENALTY = 10.0
 # Pieces never go on after a blank that follows other characters, so these stretches can be split one by one.
 STRETCH = re.compile(r" *[^ ]+| +")
-CACHED_STRETCHES = 300_000
+# Bytes of a UTF-8 character by the upper half of its first byte.
+CHAR_WIDTHS = np.array([1] * 12 + [2, 2, 3, 4], np.int32)
 
 
 class PieceModel:
     """Pieces with ids and log scores. ``byte_ids`` has the id of each of the 256 byte pieces."""
 
     def __init__(self, pieces: dict[str, tuple[int, float]], byte_ids: list[int]) -> None:
-        self.byte_ids = byte_ids
-        self.surfaces = {i: piece.replace(MARKER, " ").encode() for piece, (i, _) in pieces.items()}
-        self.surfaces |= {i: bytes([b]) for b, i in enumerate(byte_ids)}
-        self.scores = {i: score for i, score in pieces.values()}
-        self.unknown = min(self.scores.values(), default=0.0) - UNKNOWN_PENALTY
+        self.byte_ids = np.array(byte_ids, np.int32)
+        surfaces = {i: piece.replace(MARKER, " ").encode() for piece, (i, _) in pieces.items()}
+        trie = build_double_array(sorted((surface, i) for i, surface in surfaces.items()))
+        self.base, self.check, self.ends = (np.array(column, np.int32) for column in trie)
+        surfaces |= {i: bytes([b]) for b, i in enumerate(byte_ids)}
+        by_id = [surfaces.get(i, b"") for i in range(max(surfaces) + 1)]
+        self.spelling = np.frombuffer(b"".join(by_id), np.uint8)
+        self.spelled = np.array([len(surface) for surface in by_id])
+        self.spelled_from = np.cumsum(self.spelled) - self.spelled
+        self.scores = np.zeros(len(by_id))
+        for i, score in pieces.values():
+            self.scores[i] = score
+        self.unknown = min((score for _, score in pieces.values()), default=0.0) - UNKNOWN_PENALTY
         self.whole_text = any(" " in piece.replace(MARKER, " ").lstrip(" ") for piece in pieces)
-        keys = sorted((self.surfaces[i], i) for i, _ in pieces.values())
-        self.base, self.check, self.ends = build_double_array(keys)
-        self.known: dict[str, list[int]] = {}
-
-    def split(self, text: str) -> list[int]:
-        """Ids of the best split of a stretch; of equal sums the one whose last piece is longest."""
-        data = text.encode()
-        base, check, ends, scores = self.base, self.check, self.ends, self.scores
-        size = len(data)
-        best, came = [-math.inf] * (size + 1), [(0, -1)] * (size + 1)
-        best[0] = 0.0
-        for start in range(size):
-            if data[start] & 0xC0 == 0x80:  # inside a character
-                continue
-            so_far, state = best[start], 0
-            width = char_width(data[start])
-            covered = False
-            for at in range(start, size):
-                following = base[state] + data[at] + 1
-                if check[following] != state:
-                    break
-                state = following
-                piece = ends[state]
-                if piece >= 0:
-                    covered = covered or at + 1 == start + width
-                    if so_far + scores[piece] > best[at + 1]:
-                        best[at + 1], came[at + 1] = so_far + scores[piece], (start, piece)
-            if not covered and so_far + self.unknown > best[start + width]:
-                best[start + width], came[start + width] = so_far + self.unknown, (start, -1)
-        ids: list[int] = []
-        at = size
-        while at:
-            start, piece = came[at]
-            ids.extend([piece] if piece >= 0 else [self.byte_ids[b] for b in reversed(data[start:at])])
-            at = start
-        return ids[::-1]
-
-    def encode(self, text: str) -> list[int]:
-        """Ids of a whole text, which gets a blank in front as every word has one; none for an empty text."""
-        if not text:
-            return []
-        if self.whole_text:
-            return self.split(" " + text)
-        if len(self.known) > CACHED_STRETCHES:
-            self.known = {}
-        ids: list[int] = []
-        known = self.known
-        for stretch in STRETCH.findall(" " + text):
-            found = known.get(stretch)
-            if found is None:
-                found = known[stretch] = self.split(stretch)
-            ids += found
-        return ids
-
-    def decode(self, ids: list[int]) -> str:
-        """The text of a list of ids; markers become blanks, and the first blank goes. Broken characters are replaced."""
-        data = b"".join([self.surfaces[i] for i in ids])
-        return data.removeprefix(b" ").decode(errors="replace")
-
-
-def char_width(first: int) -> int:
-    """Bytes of the UTF-8 character that begins with ``first``."""
-    return 1 if first < 0x80 else 2 if first < 0xE0 else 3 if first < 0xF0 else 4
+
+    def edges(self, data: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, end and id of every piece found in ``data``, longest first; id -1 for a character that is no piece.
+
+        ``stop`` has the end of each byte's stretch. All starts walk down the trie together.
+        """
+        chars = np.flatnonzero((data & 0xC0 != 0x80) & (np.arange(len(data)) < stop)).astype(np.int32)
+        width = CHAR_WIDTHS[data[chars] >> 4]
+        start, at, state = chars, chars, np.zeros(len(chars), np.int32)
+        found = []
+        while at.size:
+            following = self.base[state] + data[at] + np.int32(1)
+            on = self.check[following] == state
+            start, at, state = start[on], at[on] + 1, following[on]
+            ending = self.ends[state] >= 0
+            found.append((start[ending], at[ending], self.ends[state[ending]]))
+            inside = at < stop[start]
+            start, at, state = start[inside], at[inside], state[inside]
+        start, end, piece = (np.concatenate(parts[::-1]) for parts in zip(*found))
+        alone = np.zeros(len(data), bool)
+        alone[start[end == start + CHAR_WIDTHS[data[start] >> 4]]] = True
+        bare = ~alone[chars]
+        without = np.full(bare.sum(), -1, np.int32)
+        return np.append(start, chars[bare]), np.append(end, (chars + width)[bare]), np.append(piece, without)
+
+    def split(self, stretches: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the best split of each stretch, all in one row, and how many each has.
+
+        The Viterbi pass goes through the places of all stretches side by side.
+        Of equal sums the one whose last piece is longest wins.
+        """
+        encoded = [stretch.encode() for stretch in stretches]
+        sizes = np.array([len(stretch) + 1 for stretch in encoded], np.int64)  # each with a byte that separates it
+        data = np.frombuffer(b"\0".join([*encoded, b""]), np.uint8)
+        begins = (np.cumsum(sizes) - sizes).astype(np.int32)
+        stops = begins + sizes.astype(np.int32) - 1
+        start, end, piece = self.edges(data, np.repeat(stops, sizes))
+        place = end - np.repeat(begins, sizes)[start]
+        order = np.argsort(place.astype(np.min_scalar_type(place.max())), kind="stable")
+        start, end, piece, place = start[order], end[order], piece[order], place[order]
+        score = np.where(piece >= 0, self.scores[piece], self.unknown)
+        best, came = np.full(len(data), -np.inf), np.zeros(len(data), np.int64)
+        best[begins] = 0.0
+        bounds = np.flatnonzero(np.diff(place, prepend=0, append=0))
+        for low, high in zip(bounds[:-1], bounds[1:]):
+            to = end[low:high]
+            total = best[start[low:high]] + score[low:high]
+            np.maximum.at(best, to, total)
+            winners = np.flatnonzero(total == best[to])[::-1]  # the last one written stays, the longest piece
+            came[to[winners]] = low + winners
+        taken = np.zeros(len(start), bool)
+        at, origin = stops[stops > begins], begins[stops > begins]
+        while at.size:
+            taken[came[at]] = True
+            at = start[came[at]]
+            at, origin = at[at > origin], origin[at > origin]
+        path = np.flatnonzero(taken)
+        path = path[np.argsort(end[path])]
+        times = np.where(piece[path] < 0, end[path] - start[path], 1)
+        ids = np.where(np.repeat(piece[path], times) < 0, self.byte_ids[spread(data, start[path], times)], np.repeat(piece[path], times))
+        owner = np.repeat(np.searchsorted(stops, end[path]), times)
+        return ids, np.bincount(owner, minlength=len(stretches))
+
+    def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
+        """Ids of whole texts. Each gets a blank in front, as every word has one; an empty text has no ids.
+
+        A stretch that occurs often is split once for all texts.
+        """
+        numbers: defaultdict[str, int] = defaultdict()
+        numbers.default_factory = numbers.__len__
+        cut = (lambda text: [text]) if self.whole_text else STRETCH.findall
+        used = [np.fromiter(map(numbers.__getitem__, cut(" " + text) if text else ()), np.int32) for text in texts]
+        if not numbers:
+            return [np.empty(0, np.int32) for _ in used]
+        ids, counts = self.split(list(numbers))
+        firsts = np.cumsum(counts) - counts
+        return [spread(ids, firsts[which], counts[which]) for which in used]
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of a row of ids; markers become blanks, and the first blank goes. Broken characters are replaced."""
+        return spread(self.spelling, self.spelled_from[ids], self.spelled[ids]).tobytes().removeprefix(b" ").decode(errors="replace")
+
+
+def spread(values: np.ndarray, first: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """The slices of ``values`` that begin at ``first`` and are ``times`` long, one after another."""
+    return values[np.repeat(first - np.cumsum(times) + times, times) + np.arange(times.sum())]
 
 
 def build_double_array(keys: list[tuple[bytes, int]]) -> tuple[list[int], list[int], list[int]]:
     """``base``, ``check`` and the piece that ends at each state, for sorted distinct keys.
 
-    The root is state 0. Each state's children take the first free places that fit them all.
+    The root is state 0. Each state's children take the first free places that
+    fit them all, looked for from where the last state with as many children found its own.
     """
-    size = max(1024, 4 * sum(len(key) for key, _ in keys) + 1024)
-    base, check, ends = [0] * size, [-1] * size, [-1] * size
-    check[0] = 0
-    free_from = 1
+    base, check, ends = [0], [0], [-1]
+    tried: dict[int, int] = defaultdict(int)
     todo = [(0, 0, len(keys), 0)]
     while todo:
         state, low, high, depth = todo.pop()
@@ -127,18 +159,20 @@ def build_double_array(keys: list[tuple[bytes, int]]) -> tuple[list[int], list[i
                 groups.append((key[depth], i, i + 1))
         if not groups:
             continue
-        while check[free_from] >= 0:
-            free_from += 1
-        first = groups[0][0] + 1
-        offset = max(0, free_from - first)
-        while any(check[offset + byte + 1] >= 0 for byte, _, _ in groups):
+        steps = [byte + 1 for byte, _, _ in groups]
+        offset = tried[len(steps)]
+        while any(offset + step < len(check) and check[offset + step] >= 0 for step in steps):
             offset += 1
-        base[state] = offset
-        for byte, start, end in groups:
-            check[offset + byte + 1] = state
-            todo.append((offset + byte + 1, start, end, depth + 1))
-    used = max(i for i, owner in enumerate(check) if owner >= 0) + 258
-    return base[:used], check[:used], ends[:used]
+        tried[len(steps)] = base[state] = offset
+        missing = offset + 257 - len(check)
+        if missing > 0:
+            for column, empty in ((base, 0), (check, -1), (ends, -1)):
+                column.extend([empty] * missing)
+        for step, (_, start, end) in zip(steps, groups):
+            check[offset + step] = state
+            todo.append((offset + step, start, end, depth + 1))
+    check.extend([-1] * 257)
+    return base, check, ends
 
 
 def load_pieces(model_file: str) -> PieceModel:
@@ -169,7 +203,7 @@ def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     @F.pandas_udf("array<int>")
     def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series([np.array(shared.value.encode(text or ""), np.int32) for text in texts], dtype=object)
+        return pd.Series(shared.value.encode(text or "" for text in texts), dtype=object)
 
     return docs.select(F.struct("*").alias("doc"), encode("text").alias("pieces"))
 
@@ -180,6 +214,6 @@ def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
 
     @F.pandas_udf("string")
     def decode(lists: pd.Series) -> pd.Series:
-        return pd.Series([None if ids is None else shared.value.decode(ids.tolist()) for ids in lists], dtype=object)
+        return pd.Series([None if ids is None else shared.value.decode(ids) for ids in lists], dtype=object)
 
     return encoded.withColumn("decoded", decode("pieces"))
