@@ -18,7 +18,7 @@ URL_RULES = {
     "net/fr/": "block",
 }
 # A host is listed if one of its names, cut at dots and hyphens, is one of these.
-BLOCKED_NAMES = ("ads", "adult", "bets", "casino")
+BLOCKED_NAMES = ("ads", "adult", "bets", "casino", "pills", "spam")
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:

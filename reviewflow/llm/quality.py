@@ -21,8 +21,9 @@ WINDOW_WORDS = 5
 FEWEST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 CHUNK_BYTES = 4096
-# Up to so many bytes: the lowest and highest ratio of raw to compressed bytes.
-BANDS = ((200, 0.6, 4.0), (1_000, 1.0, 6.0), (4_096, 1.2, 8.0), (float("inf"), 1.2, 10.0))
+# Up to so many bytes: the lowest and highest ratio of raw to compressed bytes. Prose gains with length from about
+# 1.2 to 2.5, random letters and digits never pass 1.4, and a phrase said over and over soon passes 8.
+BANDS = ((200, 0.6, 3.0), (500, 1.1, 4.0), (1_000, 1.3, 5.0), (4_096, 1.45, 6.0), (float("inf"), 1.45, 8.0))
 
 
 def repeated_words(words: list[bytes], width: int = WINDOW_WORDS) -> int:

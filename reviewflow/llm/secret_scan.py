@@ -29,20 +29,33 @@ PLACE = {char: i for i, char in enumerate(ALPHABET)}
 # Bounds of the training sample, and the mean log ratio per character from which a string counts as random.
 SAMPLE_DOCUMENTS = 2_000
 SAMPLE_RANDOM = 4_000
-THRESHOLD = 1.0
+THRESHOLD = 1.2
 
 
 def labelled_strings(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS, random_strings: int = SAMPLE_RANDOM) -> DataFrame:
-    """``(sample, random)``: ordinary words of some documents, and digests, which are random by nature, as hex and as base64.
+    """``(sample, random)``: identifiers made of the words of some documents, and digests, which are random by nature.
 
     The documents are those with the lowest hashes of ``doc_id``, at most ``documents``
-    of them. Words with a digit are left out, since they may be what is looked for.
+    of them. Words next to a digit are left out, since they may be what is looked for.
+    Both kinds come in all usual writings: snake, kebab and camel case, constants
+    and paths; base 16, 36 in either case, and 64.
     """
     chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents).distinct()
-    words = F.regexp_extract_all("text", F.lit(r"([A-Za-z_-]{4,})"), F.lit(1))
-    ordinary = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(F.explode(words).alias("sample"), F.lit(False).alias("random"))
+    words = F.regexp_extract_all("text", F.lit(r"(?<![A-Za-z0-9])([A-Za-z]{2,})(?![A-Za-z0-9])"), F.lit(1))
+    names = F.transform(F.sequence(F.lit(1), F.greatest(F.size("words"), F.lit(1)), F.lit(3)), lambda i: F.slice("words", i, 3))
+    name = F.lower(F.array_join("name", "_"))
+    camel = F.array_join(F.transform("name", F.initcap), "")
+    written = F.array(name, F.upper(name), F.translate(name, "_", "-"), F.translate(name, "_", "/"), camel)
+    ordinary = (
+        docs.select("doc_id", "text")
+        .join(F.broadcast(chosen), "doc_id")
+        .select(words.alias("words"))
+        .select(F.explode(names).alias("name"))
+        .select(F.explode(written).alias("sample"), F.lit(False).alias("random"))
+    )
     digests = docs.sparkSession.range(random_strings).select(F.sha2(F.col("id").cast("string"), 256).alias("digest"))
-    writings = F.array("digest", F.rtrim(F.base64(F.unhex("digest")), F.lit("=")))
+    base_36 = F.concat(*[F.conv(F.substring("digest", start, 16), 16, 36) for start in (1, 17, 33)])
+    writings = F.array("digest", F.rtrim(F.base64(F.unhex("digest")), F.lit("=")), base_36, F.lower(base_36))
     return ordinary.union(digests.select(F.explode(writings), F.lit(True)))
 
 
@@ -62,9 +75,10 @@ def train_ratio(samples: DataFrame) -> np.ndarray:
 
 
 def randomness(text: str, ratio: np.ndarray) -> float:
-    """Mean log likelihood ratio per character pair."""
-    codes = [PLACE[char] for char in text]
-    return float(ratio[codes[:-1], codes[1:]].mean())
+    """Mean log likelihood ratio per character pair; a repeated character tells nothing, as in drawn lines."""
+    codes = np.array([PLACE[char] for char in text])
+    left, right = codes[:-1], codes[1:]
+    return float(np.where(left != right, ratio[left, right], 0.0).mean())
 
 
 def blanked(text: str, spans: list[tuple[int, int, str]]) -> str:
