@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Iterable
 
 import numpy as np
 import pandas as pd
@@ -21,8 +22,7 @@ NGRAM_LENGTHS = (4, 3, 2, 1)
 # Bounds of the model: documents read per language, and its most frequent words kept.
 SAMPLE_DOCUMENTS = 1_000
 VOCABULARY = 20_000
-# Seen words of other tasks are kept up to this number.
-CACHED_WORDS = 300_000
+HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 class LanguageModel:
@@ -31,61 +31,77 @@ class LanguageModel:
     def __init__(self, counts: list[tuple[str, str, int]]) -> None:
         self.languages = sorted({lang for lang, _, _ in counts})
         column = {lang: i for i, lang in enumerate(self.languages)}
-        seen: dict[int, dict[str, np.ndarray]] = {n: defaultdict(lambda: np.zeros(len(column))) for n in (0, *NGRAM_LENGTHS)}
-        for lang, word, count in counts:
-            seen[0][word][column[lang]] += count
-            for n in NGRAM_LENGTHS:
-                for gram in ngrams(word, n):
-                    seen[n][gram][column[lang]] += count
-        self.words = log_frequencies(seen[0])
-        self.grams = {n: log_frequencies(seen[n]) for n in NGRAM_LENGTHS}
-        self.places: dict[str, int] = {}
-        self.scores: list[np.ndarray] = []
-
-    def score_word(self, word: str) -> np.ndarray:
-        if word in self.words:
-            return self.words[word]
-        for n in NGRAM_LENGTHS:
-            known = [self.grams[n][gram] for gram in ngrams(word, n) if gram in self.grams[n]]
-            if known:
-                return np.mean(known, axis=0)
-        return np.zeros(len(self.languages))
-
-    def place(self, word: str) -> int:
-        """Where the word's scores are kept, for looking up many words at once."""
-        if word not in self.places:
-            self.places[word] = len(self.scores)
-            self.scores.append(self.score_word(word))
-        return self.places[word]
-
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The language and its probability among all languages, taken as equally common at first."""
-        words = WORD.findall(text.lower()) if text else []
-        if not self.languages or not any(map(str.isalpha, words)):
-            return UNDECIDED, 0.0
-        if len(self.places) > CACHED_WORDS:
-            self.places, self.scores = {}, []
-        totals = np.zeros(len(self.languages))
-        counts = np.bincount(np.fromiter(map(self.place, words), np.int64, len(words)))
-        for place in np.flatnonzero(counts):
-            totals += counts[place] * self.scores[place]
-        odds = np.exp(totals - totals.max())
-        best = int(odds.argmax())
-        return self.languages[best], float(odds[best] / odds.sum())
-
-
-def ngrams(word: str, n: int) -> list[str]:
-    """Character n-grams of a word with its ends marked."""
-    marked = f"<{word}>" if n > 1 else word
-    return [marked[i : i + n] for i in range(len(marked) - n + 1)]
-
-
-def log_frequencies(counts: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-    """Logs of each language's smoothed shares."""
-    if not counts:
-        return {}
-    table = np.array(list(counts.values())) + 0.5
-    return dict(zip(counts, np.log(table / table.sum(axis=0))))
+        langs = np.array([column[lang] for lang, _, _ in counts], np.int64)
+        times = np.array([count for _, _, count in counts], np.float64)
+        self.words: dict[str, int] = {}
+        places = np.array([self.words.setdefault(word, len(self.words)) for _, word, _ in counts], np.int64)
+        self.word_scores = log_frequencies(places, langs, times, len(column))
+        self.grams = {}
+        for n in NGRAM_LENGTHS if counts else ():
+            grams, owner = ngrams([word for _, word, _ in counts], n)
+            known, places = np.unique(grams, return_inverse=True)
+            self.grams[n] = known, log_frequencies(places, langs[owner], times[owner], len(column))
+
+    def score_words(self, words: list[str]) -> np.ndarray:
+        """One row per word: its own log frequencies, or the mean of those of its longest known n-grams, or zeros."""
+        places = np.array([self.words.get(word, -1) for word in words])
+        scores = np.where(places[:, None] >= 0, self.word_scores[places], 0.0)
+        unseen = np.flatnonzero(places < 0)
+        for n, (known, gram_scores) in self.grams.items():
+            grams, owner = ngrams([words[i] for i in unseen], n)
+            at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
+            hit = known[at] == grams
+            at, owner = at[hit], owner[hit]
+            found = np.bincount(owner, minlength=len(unseen))
+            for lang in range(len(self.languages)):
+                sums = np.bincount(owner, gram_scores[at, lang], len(unseen))
+                scores[unseen, lang] = sums / np.maximum(found, 1)
+            unseen = unseen[found == 0]
+        return scores
+
+    def predict(self, texts: Iterable[str | None]) -> list[tuple[str, float]]:
+        """For each text its language and that one's probability among all, taken as equally common at first."""
+        numbers: defaultdict[str, int] = defaultdict()
+        numbers.default_factory = numbers.__len__
+        used = [np.fromiter(map(numbers.__getitem__, WORD.findall(text.lower()) if text else ()), np.int32) for text in texts]
+        if not self.languages or not numbers:
+            return [(UNDECIDED, 0.0) for _ in used]
+        words = list(numbers)
+        scores = self.score_words(words)
+        with_letter = np.array([any(map(str.isalpha, word)) for word in words])
+        found = []
+        for which in used:
+            if not with_letter[which].any():
+                found.append((UNDECIDED, 0.0))
+                continue
+            totals = scores[which].sum(axis=0)
+            odds = np.exp(totals - totals.max())
+            best = int(odds.argmax())
+            found.append((self.languages[best], float(odds[best] / odds.sum())))
+        return found
+
+
+def ngrams(words: list[str], n: int) -> tuple[np.ndarray, np.ndarray]:
+    """All character n-grams of the words, as 64-bit hashes, and the index of each one's word.
+
+    The ends of a word are marked, but for single characters.
+    """
+    marked = [f"<{word}>" for word in words] if n > 1 else words
+    sizes = np.array([len(word) for word in marked], np.int64)
+    codes = np.frombuffer("".join(marked).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(codes))
+    start = np.flatnonzero(left >= n)
+    grams = np.zeros(len(start), np.uint64)
+    for i in range(n):
+        grams = grams * HASH_FACTOR + codes[start + i]
+    return grams, np.repeat(np.arange(len(words)), sizes)[start]
+
+
+def log_frequencies(places: np.ndarray, langs: np.ndarray, times: np.ndarray, languages: int) -> np.ndarray:
+    """Logs of each language's smoothed shares, one row per place."""
+    table = np.full((places.max(initial=-1) + 1, languages), 0.5)
+    np.add.at(table, (places, langs), times)
+    return np.log(table / table.sum(axis=0))
 
 
 def train(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, vocabulary: int = VOCABULARY) -> LanguageModel:
@@ -117,6 +133,6 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([shared.value.predict(text) for text in texts], columns=["lang_pred", "score"])
+        return pd.DataFrame(shared.value.predict(texts), columns=["lang_pred", "score"])
 
     return docs.select(F.struct("*").alias("doc"), predict("text").alias("found")).select("doc", "found.*")

@@ -27,6 +27,8 @@ MARKER = "▁"
 UNKNOWN_PENALTY = 10.0
 # Pieces never go on after a blank that follows other characters, so these stretches can be split one by one.
 STRETCH = re.compile(r" *[^ ]+| +")
+# Stretches that are split side by side: they bound the memory of a task.
+STRETCHES_AT_ONCE = 50_000
 # Bytes of a UTF-8 character by the upper half of its first byte.
 CHAR_WIDTHS = np.array([1] * 12 + [2, 2, 3, 4], np.int32)
 
@@ -123,7 +125,9 @@ class PieceModel:
         used = [np.fromiter(map(numbers.__getitem__, cut(" " + text) if text else ()), np.int32) for text in texts]
         if not numbers:
             return [np.empty(0, np.int32) for _ in used]
-        ids, counts = self.split(list(numbers))
+        distinct = list(numbers)
+        parts = [self.split(distinct[i : i + STRETCHES_AT_ONCE]) for i in range(0, len(distinct), STRETCHES_AT_ONCE)]
+        ids, counts = (np.concatenate(part) for part in zip(*parts))
         firsts = np.cumsum(counts) - counts
         return [spread(ids, firsts[which], counts[which]) for which in used]
 
