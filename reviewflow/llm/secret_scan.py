@@ -37,15 +37,16 @@ def labelled_strings(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS, random_
 
     The documents are those with the lowest hashes of ``doc_id``, at most ``documents``
     of them. Words next to a digit are left out, since they may be what is looked for.
-    Both kinds come in all usual writings: snake, kebab and camel case, constants
-    and paths; base 16, 36 in either case, and 64.
+    Both kinds come in all usual writings: snake, kebab and camel case, constants,
+    paths and dated names; base 16, 36 in either case, and 64.
     """
     chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents).distinct()
     words = F.regexp_extract_all("text", F.lit(r"(?<![A-Za-z0-9])([A-Za-z]{2,})(?![A-Za-z0-9])"), F.lit(1))
     names = F.transform(F.sequence(F.lit(1), F.greatest(F.size("words"), F.lit(1)), F.lit(3)), lambda i: F.slice("words", i, 3))
     name = F.lower(F.array_join("name", "_"))
     camel = F.array_join(F.transform("name", F.initcap), "")
-    written = F.array(name, F.upper(name), F.translate(name, "_", "-"), F.translate(name, "_", "/"), camel)
+    day = F.date_add(F.lit("2000-01-01").cast("date"), F.pmod(F.hash("name"), F.lit(10_000))).cast("string")
+    written = F.array(name, F.upper(name), F.translate(name, "_", "-"), F.translate(name, "_", "/"), camel, F.concat_ws("/", day, name))
     ordinary = (
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
@@ -62,15 +63,18 @@ def labelled_strings(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS, random_
 def train_ratio(samples: DataFrame) -> np.ndarray:
     """For each pair of characters, the log of how much likelier the second follows the first in random strings.
 
+    Pairs that were seen too little lean on how common the second character is by itself.
     Only counts of character pairs come to the driver, at most one per pair and label.
     """
     pair = F.explode(F.transform(F.sequence(F.lit(1), F.length("sample") - 1), lambda i: F.substring("sample", i, F.lit(2))))
     counts = samples.where(F.length("sample") > 1).select("random", pair.alias("pair")).groupBy("random", "pair").count()
-    table = np.ones((2, len(ALPHABET), len(ALPHABET)))
+    table = np.zeros((2, len(ALPHABET), len(ALPHABET)))
     for row in counts.collect():
         if all(char in PLACE for char in row["pair"]):
             table[int(row["random"]), PLACE[row["pair"][0]], PLACE[row["pair"][1]]] += row["count"]
-    ordinary, random = np.log(table / table.sum(axis=2, keepdims=True))
+    single = table.sum(axis=1, keepdims=True) + 1
+    leaning = len(ALPHABET) * single / single.sum(axis=2, keepdims=True)
+    ordinary, random = np.log((table + leaning) / (table + leaning).sum(axis=2, keepdims=True))
     return random - ordinary
 
 
