@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewflow.llm.running import hash_position
+
 UNDECIDED = "und"
 WORD = re.compile(r"[^\W\d_]+")
 NGRAM_LENGTHS = (4, 3, 2, 1)
@@ -107,16 +109,16 @@ def log_frequencies(places: np.ndarray, langs: np.ndarray, times: np.ndarray, la
 def train(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, vocabulary: int = VOCABULARY) -> LanguageModel:
     """Learn from the labelled rows of ``docs`` (``doc_id``, ``text``, ``lang``); null labels are left out.
 
-    Reads ``sample_documents`` per language, chosen by a hash of the id, and
-    keeps the ``vocabulary`` most frequent words of each.
+    Reads about ``sample_documents`` per language, chosen by a hash of the id
+    where they lie, and keeps the ``vocabulary`` most frequent words of each.
     """
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (
-        docs.where("lang is not null").select("doc_id", "lang").withColumn("place", F.row_number().over(by_hash))
-        .where(F.col("place") <= sample_documents).select("doc_id", "lang").distinct()
-    )
+    labelled = docs.where("lang is not null").select("doc_id", "text", "lang")
+    held = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}  # one row per language
+    if not held:
+        return LanguageModel([])
+    shares = F.create_map(*[F.lit(part) for lang, count in held.items() for part in (lang, sample_documents / count)])
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1))
-    counts = docs.join(F.broadcast(chosen), ["doc_id", "lang"]).select("lang", F.explode(words).alias("word")).groupBy("lang", "word").count()
+    counts = labelled.where(hash_position("doc_id") < shares[F.col("lang")]).select("lang", F.explode(words).alias("word")).groupBy("lang", "word").count()
     by_count = Window.partitionBy("lang").orderBy(F.col("count").desc(), "word")
     kept = counts.withColumn("place", F.row_number().over(by_count)).where(F.col("place") <= vocabulary)
     return LanguageModel([(r["lang"], r["word"], r["count"]) for r in kept.select("lang", "word", "count").collect()])

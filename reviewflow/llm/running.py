@@ -7,7 +7,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_CHUNK = 50_000
+# What one task sorts at a time.
+ROWS_PER_CHUNK = 10_000
 
 
 def hash_position(*key: Column | str, seed: int = 0) -> Column:

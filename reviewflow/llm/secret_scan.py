@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewflow.llm.running import hash_position
+
 # In the order in which kinds are listed at one start.
 KINDS = ("assign", "access", "hex", "random")
 ASSIGN = re.compile(
@@ -35,12 +37,11 @@ THRESHOLD = 1.2
 def labelled_strings(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS, random_strings: int = SAMPLE_RANDOM) -> DataFrame:
     """``(sample, random)``: identifiers made of the words of some documents, and digests, which are random by nature.
 
-    The documents are those with the lowest hashes of ``doc_id``, at most ``documents``
-    of them. Words next to a digit are left out, since they may be what is looked for.
+    A hash of ``doc_id`` chooses about ``documents`` of them. Words next to a digit are left out, since they may be what is looked for.
     Both kinds come in all usual writings: snake, kebab and camel case, constants,
     paths and dated names; base 16, 36 in either case, and 64.
     """
-    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents).distinct()
+    chosen = docs.where(hash_position("doc_id") * docs.count() < documents)
     words = F.regexp_extract_all("text", F.lit(r"(?<![A-Za-z0-9])([A-Za-z]{2,})(?![A-Za-z0-9])"), F.lit(1))
     names = F.transform(F.sequence(F.lit(1), F.greatest(F.size("words"), F.lit(1)), F.lit(3)), lambda i: F.slice("words", i, 3))
     name = F.lower(F.array_join("name", "_"))
@@ -48,9 +49,7 @@ def labelled_strings(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS, random_
     day = F.date_add(F.lit("2000-01-01").cast("date"), F.pmod(F.hash("name"), F.lit(10_000))).cast("string")
     written = F.array(name, F.upper(name), F.translate(name, "_", "-"), F.translate(name, "_", "/"), camel, F.concat_ws("/", day, name))
     ordinary = (
-        docs.select("doc_id", "text")
-        .join(F.broadcast(chosen), "doc_id")
-        .select(words.alias("words"))
+        chosen.select(words.alias("words"))
         .select(F.explode(names).alias("name"))
         .select(F.explode(written).alias("sample"), F.lit(False).alias("random"))
     )
