@@ -28,9 +28,18 @@ def parse_array(text: Column | str) -> Column:
     """``array<variant>`` of a JSON array body; NULL for anything else.
 
     Truncated text, an object or a scalar all give NULL, so callers can
-    both test a body and explode it from this one expression.
+    both test a body and explode it from this one expression. Each element
+    is parsed by itself: a variant holds 128 MiB at most, a body any number
+    of reviews. An element that is no valid document (a bare string, or an
+    object that repeats a key) is kept as text.
     """
-    return F.try_variant_get(F.try_parse_json(_col(text)), "$", "array<variant>")
+    elements = F.from_json(_col(text), "array<string>")
+    return F.transform(elements, lambda element: F.coalesce(F.try_parse_json(element), element.cast("variant")))
+
+
+def is_document(doc: Column | str) -> Column:
+    """Whether an element of an array was readable; those that were not are text."""
+    return F.coalesce(json_kind(doc, "$") != "STRING", F.lit(True))
 
 
 def json_value(doc: Column | str, path: str) -> Column:

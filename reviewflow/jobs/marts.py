@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from reviewflow.jobs import common
 from reviewflow.operators import reports, trends
 from reviewflow.operators.entities import mart_inputs
-from reviewflow.operators.mart import review_aggregate
+from reviewflow.operators.mart import keyed_join_totals, review_aggregate
 from reviewflow.operators.quality import quality_gate as run_quality_gate
-from reviewflow.operators.staging import stage_reviews
+from reviewflow.operators.staging import replay_daily, stage_mart_inputs, stage_reviews
 from reviewflow.plans import builds, runs, serving
-from reviewflow.plans.builds import MART, Window
+from reviewflow.plans.builds import MART, REVIEWS, STAGING, TYPED, USERS, VENUES, Window
 
 
 def full_mart(spark: SparkSession, folder: str) -> DataFrame:
     """The aggregate of all raw history as a plan (no tables written)."""
-    return review_aggregate(mart_inputs(stage_reviews(common.raw(spark, folder))), common.lookup(spark, folder))
+    return review_aggregate(stage_mart_inputs(common.raw(spark, folder)), common.lookup(spark, folder))
 
 
 def review_aggregate_full_build(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,6 +43,29 @@ def reload_mart_window(spark: SparkSession, folder: str, start: str = common.DEF
     return store.read(MART)
 
 
+def resume_interrupted_window(spark: SparkSession, folder: str, start: str = common.DEFAULT_WINDOW[0],
+                              end: str = common.DEFAULT_WINDOW[1], done: tuple[str, ...] = (STAGING, REVIEWS)) -> DataFrame:
+    """Full build; a window run that stops once the tables in ``done`` are loaded; then the whole window again."""
+    store = common.new_store(spark, "resume")
+    raw, lookup = common.raw(spark, folder), common.lookup(spark, folder)
+    builds.full_build(store, raw, lookup)
+    builds.window_build(store, raw, lookup, Window(start, end), only=done)
+    builds.window_build(store, raw, lookup, Window(start, end))
+    return store.read(MART)
+
+
+def mart_by_reference_joins(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, how the stored tables join up by ids alone and with the day, when days were loaded one by one."""
+    store = common.new_store(spark, "keyed_joins")
+    staged = store.overwrite(STAGING, replay_daily(common.raw(spark, folder)))
+    reviews, venues, users = (store.overwrite(name, TYPED[name](staged)) for name in (REVIEWS, VENUES, USERS))
+    lookup = common.lookup(spark, folder)
+    facts = reviews.groupBy("partition_date").agg(F.count(F.lit(1)).alias("fact_rows"))
+    by_ids = keyed_join_totals(reviews, venues, users, lookup, "reference")
+    dated = keyed_join_totals(reviews, venues, users, lookup, "dated", extra=("partition_date",))
+    return facts.join(by_ids, "partition_date").join(dated, "partition_date")
+
+
 def mart_append_increment(spark: SparkSession, folder: str, start: str = common.DEFAULT_WINDOW[0],
                           end: str = common.DEFAULT_WINDOW[1]) -> DataFrame:
     """The keyless append mode: two runs of one window append their rows twice."""

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from reviewflow.functions.dates import day_sequence
 from reviewflow.functions.json import parse_array
 from reviewflow.operators.runs import accepted_windows, landing_winners, resolve_run_windows, superseded_runs
-from reviewflow.operators.sizing import broadcast_if_small
 from reviewflow.sources.feed import distinct_pages, page_records
 
 FEED_POSITION = ("offset", "pos")
@@ -28,10 +27,10 @@ def cut_feed_at_window(records: DataFrame, windows: DataFrame) -> DataFrame:
     """Records each accepted run keeps, with the run's window columns.
 
     ``records`` come from ``sources.feed.page_records``; ``windows`` from
-    ``operators.runs.accepted_windows``. Runs are few, so both per-run
-    tables are broadcast after a size check.
+    ``operators.runs.accepted_windows``. Adaptive execution broadcasts
+    the per-run tables when they are small.
     """
-    runs = broadcast_if_small(windows.select("capture_id", "window_start", "window_end"))
+    runs = windows.select("capture_id", "window_start", "window_end")
     dated = records.where(F.col("partition_date").isNotNull()).join(runs, "capture_id")
     position = F.struct(*FEED_POSITION)
     stops = (
@@ -39,7 +38,7 @@ def cut_feed_at_window(records: DataFrame, windows: DataFrame) -> DataFrame:
         .groupBy("capture_id")
         .agg(F.min(position).alias("_stop"))
     )
-    cut = dated.join(broadcast_if_small(stops), "capture_id", "left")
+    cut = dated.join(stops, "capture_id", "left")
     keep = (
         F.col("partition_date").between(F.col("window_start"), F.col("window_end"))
         & (F.col("_stop").isNull() | (position < F.col("_stop")))
@@ -82,7 +81,7 @@ def final_landing_records(pages: DataFrame, runs: DataFrame) -> tuple[DataFrame,
     """
     winners = landing_winners(runs).withColumnRenamed("day", "partition_date")
     kept = kept_records(pages, runs)
-    records = kept.join(broadcast_if_small(winners), ["partition_date", "capture_id"], "left_semi")
+    records = kept.join(winners, ["partition_date", "capture_id"], "left_semi")
     return winners, records
 
 
@@ -108,7 +107,7 @@ def feed_run_coverage(pages: DataFrame, runs: DataFrame) -> DataFrame:
             F.max((F.size("records") == 0) & F.col("records").isNotNull()).alias("has_empty_page"),
         )
     )
-    windows = broadcast_if_small(resolved.select("capture_id", "window_start"))
+    windows = resolved.select("capture_id", "window_start")
     old = (
         page_records(pages)
         .join(windows, "capture_id")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewflow.functions.geo import normalize_country
-from reviewflow.operators.sizing import broadcast_if_small
 
 MART_KEYS = (
     "partition_date",
@@ -27,11 +26,9 @@ def join_state_regions(df: DataFrame, lookup: DataFrame, code: str = "state_code
     """Left join on exact state-code equality, ignoring the country.
 
     A code on several lookup rows yields several rows; an unknown or NULL
-    code keeps its row with NULL names. The lookup is broadcast after a
-    size check.
+    code keeps its row with NULL names.
     """
     names = lookup.select(F.col("state_code").alias("_lookup_code"), *LOOKUP_NAMES)
-    names = broadcast_if_small(names)
     joined = df.join(names, df[code] == names["_lookup_code"], "left")
     return joined.drop("_lookup_code")
 
@@ -79,6 +76,18 @@ def review_aggregate(inputs: DataFrame, lookup: DataFrame, extra_keys: tuple[str
     return enriched.groupBy(*keys).agg(review_count(), review_score_total()).select(*extra_keys, *MART_COLUMNS)
 
 
+def keyed_join_totals(reviews: DataFrame, venues: DataFrame, users: DataFrame, lookup: DataFrame, name: str,
+                      extra: tuple[str, ...] = ()) -> DataFrame:
+    """``partition_date, <name>_count, <name>_total``: rows and scores after joining on the ids and ``extra`` keys."""
+    facts = reviews.select("partition_date", "review_id", "venue_id", "user_id", "review_score")
+    with_venue = join_venues(facts, venues.select("venue_id", "review_id", *extra, "state_code"), ("venue_id", "review_id", *extra))
+    with_user = join_users(with_venue, users.select("user_id", "review_id", *extra, "user_type"), ("user_id", "review_id", *extra))
+    joined = join_state_regions(with_user, lookup)
+    return joined.groupBy("partition_date").agg(
+        F.count(F.lit(1)).alias(f"{name}_count"), F.sum("review_score").alias(f"{name}_total")
+    )
+
+
 def review_aggregate_from_tables(reviews: DataFrame, venues: DataFrame, users: DataFrame, lookup: DataFrame,
                                  day_keys: bool = True) -> DataFrame:
     """The aggregate from the typed tables by their keyed joins.

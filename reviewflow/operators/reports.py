@@ -10,7 +10,6 @@ from reviewflow.functions.geo import normalize_country
 from reviewflow.functions.json import json_boolean, json_number, json_text, parse_array
 from reviewflow.operators.entities import mart_inputs, project_venues
 from reviewflow.operators.mart import join_state_regions
-from reviewflow.operators.sizing import broadcast_if_small
 from reviewflow.operators.staging import dedupe_earliest
 from reviewflow.sources.raw import LOAD_KEY, distinct_loads, latest_loads, review_elements
 
@@ -201,7 +200,7 @@ def unmatched_state_codes(staging: DataFrame, lookup: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("reviews")
     )
     matches = lookup.groupBy(F.col("state_code").alias("_code")).agg(F.count(F.lit(1)).alias("lookup_matches"))
-    joined = pairs.join(broadcast_if_small(matches), pairs["state_code"] == matches["_code"], "left")
+    joined = pairs.join(matches, pairs["state_code"] == matches["_code"], "left")
     out = joined.select("country_code", "state_code", F.coalesce("lookup_matches", F.lit(0)).cast("long").alias("lookup_matches"), "reviews")
     return out.where(F.col("lookup_matches") != 1)
 
@@ -235,7 +234,3 @@ def mart_totals_reconcile(staging: DataFrame, mart: DataFrame) -> DataFrame:
     )
     diff = F.col("mart_reviews") - F.col("staged_reviews")
     return both.select("partition_date", "staged_reviews", "mart_reviews", diff.alias("difference"), (diff == 0).alias("balanced"))
-
-
-def in_days(df: DataFrame, start, end) -> DataFrame:
-    return df.where(F.col("partition_date").between(as_date(start), as_date(end)))

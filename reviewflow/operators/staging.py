@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewflow.functions.json import is_document
+from reviewflow.operators.entities import mart_inputs
 from reviewflow.sources.raw import in_window, latest_loads, review_elements
 
 STAGING_KEY = ("partition_date", "review_id")
@@ -39,7 +41,19 @@ def review_elements_of_latest_loads(raw: DataFrame, start=None, end=None) -> Dat
         raise ValueError("give both window bounds or neither")
     if start is not None:
         raw = in_window(raw, start, end)
-    return review_elements(latest_loads(raw))
+    return review_elements(latest_loads(raw)).where(is_document("document"))
+
+
+def stage_mart_inputs(raw: DataFrame) -> DataFrame:
+    """What the aggregate reads of every staged review, without moving any document.
+
+    The few fields are read where the files lie. Superseded loads go by a join
+    with the newest load of each file name, repeated ones with the other copies.
+    """
+    elements = review_elements(raw).where(is_document("document"))
+    fields = mart_inputs(elements, carry=("file_name", "loaded_at", "pos"))
+    newest = raw.groupBy("file_name").agg(F.max("loaded_at").alias("loaded_at"))
+    return dedupe_earliest(fields.join(newest, ["file_name", "loaded_at"], "left_semi"))
 
 
 def stage_reviews(raw: DataFrame, start=None, end=None) -> DataFrame:
@@ -67,7 +81,7 @@ def replay_daily(raw: DataFrame) -> DataFrame:
     instead of a loop, and the order in which days are loaded cannot matter.
     Rows without a day are never loaded.
     """
-    elements = review_elements(latest_loads(raw.where(F.col("partition_date").isNotNull())))
+    elements = review_elements_of_latest_loads(raw.where(F.col("partition_date").isNotNull()))
     order = (F.col("file_name").asc(), F.col("pos").asc())
     return dedupe_earliest(elements, key=("partition_date", "review_id"), order=order).select(
         "partition_date", "review_id", "file_name", F.col("pos").cast("int").alias("pos"), "document"

@@ -11,7 +11,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from reviewflow.operators.entities import mart_inputs, project_reviews, project_users, project_venues
 from reviewflow.operators.mart import review_aggregate
@@ -20,6 +19,9 @@ from reviewflow.plans.store import TableStore
 from reviewflow.sources.raw import in_window
 
 STAGING = "staging"
+# The rows staged by the last window run alone. The aggregate is made of them, so a review that a
+# later load no longer has is not counted, though the upsert leaves it in staging.
+FRESH = "window_staging"
 REVIEWS = "reviews"
 USERS = "users"
 VENUES = "venues"
@@ -55,14 +57,14 @@ def window_build(store: TableStore, raw: DataFrame, lookup: DataFrame, window: W
     ``only`` limits the run to some models, as when a run resumes; every
     step is idempotent, so repeating a step or the whole run is safe.
     """
+    fresh = store.overwrite(FRESH, stage_reviews(raw, window.start, window.end))
     if STAGING in only:
-        store.upsert_by_key(STAGING, stage_reviews(raw, window.start, window.end))
-    window_staged = in_window(store.read(STAGING), window.start, window.end)
+        store.upsert_by_key(STAGING, fresh)
     for name, project in TYPED.items():
         if name in only:
-            store.upsert_by_key(name, project(window_staged))
+            store.upsert_by_key(name, project(fresh))
     if MART in only:
-        store.reload_date_range(MART, review_aggregate(mart_inputs(window_staged), lookup), window.start, window.end)
+        store.reload_date_range(MART, review_aggregate(mart_inputs(fresh), lookup), window.start, window.end)
     return in_window(store.read(MART), window.start, window.end)
 
 
@@ -70,8 +72,3 @@ def append_increment(store: TableStore, raw: DataFrame, lookup: DataFrame, windo
     """The keyless append mode: stage the window alone and append its aggregate rows."""
     staged = stage_reviews(raw, window.start, window.end)
     return store.append(MART, review_aggregate(mart_inputs(staged), lookup))
-
-
-def staged_counts(staging: DataFrame) -> DataFrame:
-    """Staged rows per day."""
-    return staging.groupBy("partition_date").agg(F.count(F.lit(1)).alias("staged_reviews"))

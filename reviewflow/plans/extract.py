@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from reviewflow.operators import feedcut
 from reviewflow.operators.runs import accepted_windows
-from reviewflow.operators.sizing import broadcast_if_small
 from reviewflow.plans.store import TableStore
 from reviewflow.sources import feed
 from reviewflow.sources.landing import json_arrays, read_landing, write_landing
@@ -40,7 +39,7 @@ def capture_to_landing(pages: DataFrame, runs: DataFrame, store: TableStore, pat
     winners, records = feedcut.final_landing_records(pages, runs)
     write_landing(json_arrays(records, winners), path)
     windows = accepted_windows(runs).select("capture_id", "requested_at")
-    winners = winners.join(broadcast_if_small(windows), "capture_id")
+    winners = winners.join(windows, "capture_id")
     return Landed(path, winners, feedcut.landing_state(pages, runs))
 
 
@@ -51,11 +50,9 @@ def load_landing(store: TableStore, path: str, winners: DataFrame) -> DataFrame:
     time. Only days present in the landing are replaced.
     """
     landed = read_landing(store.spark, path)
-    stamped = landed.join(broadcast_if_small(winners.select("partition_date", F.col("requested_at").alias("loaded_at"))), "partition_date", "left")
+    stamped = landed.join(winners.select("partition_date", F.col("requested_at").alias("loaded_at")), "partition_date", "left")
     rows = stamped.select("file_name", "partition_date", "json_extract", "loaded_at")
-    if store.exists(RAW):
-        return store.upsert_by_key(RAW, rows, ("partition_date", "file_name"))
-    return store.overwrite(RAW, rows)
+    return store.replace_days(RAW, rows, [])  # every landed day has a file, an empty one [] in it
 
 
 def landed_day_summary(raw: DataFrame) -> DataFrame:

@@ -57,16 +57,12 @@ def dynamic_partition_overwrite(spark: SparkSession):
 class TableStore:
     """Tables of one database, each partitioned by ``partition_date``.
 
-    ``writers`` fixes how many tasks write a partitioned table. Left unset,
-    rows are rebalanced by day and adaptive execution sizes the files,
-    splitting a hot day over several tasks: the right choice for large
-    tables. A fixed count suits small tables with many days, where one
-    coalesced task would otherwise create every day's file in turn.
+    Rows are rebalanced by day and adaptive execution sizes the files,
+    splitting a hot day over several tasks.
     """
 
-    def __init__(self, spark: SparkSession, database: str, location: str | None = None, writers: int | None = None):
+    def __init__(self, spark: SparkSession, database: str, location: str | None = None):
         self.spark = spark
-        self.writers = writers
         self.database = database
         self.location = location
         where = f" LOCATION '{location}'" if location else ""
@@ -97,9 +93,7 @@ class TableStore:
     # writes ----------------------------------------------------------
     def overwrite(self, name: str, df: DataFrame, partition_by: str | None = DATE_COLUMN) -> DataFrame:
         """Replace the whole table with ``df``."""
-        if partition_by and self.writers:
-            df = df.repartition(self.writers, partition_by)
-        elif partition_by:
+        if partition_by:
             # Cluster rows by day so each day is written by few tasks; adaptive
             # execution still splits a hot day into several files.
             df = df.hint("rebalance", partition_by)
@@ -133,24 +127,24 @@ class TableStore:
         with dynamic_partition_overwrite(self.spark):
             self.read(scratch).select(*target_columns).write.insertInto(self.qualified(name), overwrite=True)
 
-    def drop_days(self, name: str, days: Iterable[dt.date]) -> None:
-        """Drop day partitions of a managed table (missing days are ignored)."""
-        specs = [f"PARTITION ({DATE_COLUMN} = DATE'{d.isoformat()}')" for d in days]
+    def drop_days(self, name: str, days: Iterable[dt.date | None]) -> None:
+        """Drop day partitions of a managed table, None being the one without a day (missing days are ignored)."""
+        values = ["NULL" if d is None else f"DATE'{d.isoformat()}'" for d in days]
+        specs = [f"PARTITION ({DATE_COLUMN} = {value})" for value in values]
         for i in range(0, len(specs), 200):
             chunk = ", ".join(specs[i : i + 200])
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} DROP IF EXISTS {chunk}")
 
-    def replace_whole(self, name: str, df: DataFrame) -> DataFrame:
-        """Replace an unpartitioned table only after its new content is complete.
+    def publish(self, name: str, df: DataFrame) -> DataFrame:
+        """Show ``df`` under ``name`` once it is completely written.
 
-        The rows are computed into a scratch table first; the swap is a copy
-        of finished rows, so an error in ``df`` leaves the old table as it was.
+        ``name`` is a view of the newest version. Writing a version touches no
+        earlier one, so readers see the old rows until the view is switched,
+        and for good if the write fails.
         """
-        scratch = self._scratch(df, None)
-        try:
-            self.overwrite(name, self.read(scratch), None)
-        finally:
-            self._drop(scratch)
+        version = f"{name}_{uuid.uuid4().hex[:12]}"
+        self.overwrite(version, df, None)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS SELECT * FROM {self.qualified(version)}")
         return self.read(name)
 
     def replace_whole_partitioned(self, name: str, df: DataFrame) -> DataFrame:
@@ -165,7 +159,7 @@ class TableStore:
             else:
                 self._replace_days_from(name, scratch)
                 kept = set(self.days(scratch))
-                self.drop_days(name, [d for d in self.days(name) if d is not None and d not in kept])
+                self.drop_days(name, [d for d in self.days(name) if d not in kept])
         finally:
             self._drop(scratch)
         return self.read(name)
@@ -209,7 +203,7 @@ class TableStore:
             else:
                 self._replace_days_from(name, scratch)
             loaded = set(self.days(scratch))
-            self.drop_days(name, [d for d in days if d is not None and d not in loaded])
+            self.drop_days(name, [d for d in days if d not in loaded])
         finally:
             self._drop(scratch)
         return self.read(name)
@@ -223,25 +217,20 @@ class TableStore:
         """
         if DATE_COLUMN not in keys:
             raise ValueError(f"the upsert key must include {DATE_COLUMN}")
-        incoming = self._scratch(df, DATE_COLUMN)
-        merged = None
+        if not self.exists(name):
+            return self.overwrite(name, df, DATE_COLUMN)
+        touched = [row[0] for row in df.select(DATE_COLUMN).distinct().collect()]
+        days = [d for d in touched if d is not None]
+        cond = F.col(DATE_COLUMN).isin(days) if days else F.lit(False)
+        if None in touched:
+            cond = cond | F.col(DATE_COLUMN).isNull()
+        old = self.read(name).where(cond)
+        incoming = df.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
+        match = [old[k].eqNullSafe(incoming[f"_new_{k}"]) for k in keys]
+        kept = old.join(incoming, match, "left_anti")
+        merged = self._scratch(kept.unionByName(df.select(*old.columns)), DATE_COLUMN)
         try:
-            if not self.exists(name):
-                self.overwrite(name, self.read(incoming), DATE_COLUMN)
-                return self.read(name)
-            touched = self.days(incoming)
-            new = self.read(incoming)
-            days = [d for d in touched if d is not None]
-            cond = F.col(DATE_COLUMN).isin(days) if days else F.lit(False)
-            if None in touched:
-                cond = cond | F.col(DATE_COLUMN).isNull()
-            old = self.read(name).where(cond)
-            match = [old[k].eqNullSafe(new[k]) for k in keys]
-            kept = old.join(new.select(*keys), match, "left_anti")
-            merged = self._scratch(kept.unionByName(new.select(*old.columns)), DATE_COLUMN)
             self._replace_days_from(name, merged)
         finally:
-            self._drop(incoming)
-            if merged:
-                self._drop(merged)
+            self._drop(merged)
         return self.read(name)

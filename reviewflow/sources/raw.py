@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewflow.functions.dates import path_date
-from reviewflow.functions.json import parse_array, review_id_of
+from reviewflow.functions.json import is_document, json_text, parse_array, review_id_of
 
 LOAD_KEY = ("file_name", "loaded_at")
 
@@ -80,6 +80,12 @@ def unreadable_loads(raw: DataFrame) -> DataFrame:
     return distinct_loads(raw).where(parse_array("json_extract").isNull())
 
 
+def unreadable_elements(raw: DataFrame) -> DataFrame:
+    """Array elements that are no valid documents, with their text; the models leave them out."""
+    elements = review_elements(distinct_loads(raw)).where(~is_document("document"))
+    return elements.select("file_name", "loaded_at", "partition_date", "pos", json_text("document", "$").alias("text"))
+
+
 def flatten_json_array(raw: DataFrame) -> DataFrame:
     """Every element of every load (copies once, every load kept)."""
     return review_elements(distinct_loads(raw)).select(

@@ -9,10 +9,10 @@ replayed after a failure rewrites the same rows instead of adding them.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewflow.functions.dates import strict_feed_day
 from reviewflow.functions.json import json_kind, json_text, parse_array, review_id_of
 
 RECORD_SCHEMA = "capture_id bigint, offset bigint, pos int, review_id string, date_text string"
@@ -49,13 +49,10 @@ def start_page_stream(pages: DataFrame, output: str, checkpoint: str, available_
 
 def read_page_records(spark: SparkSession, output: str) -> DataFrame:
     """All records the stream has written so far."""
-    path = f"{output}/records"
     try:
-        return spark.read.parquet(path).drop("batch_id").select("capture_id", "offset", "pos", "review_id", "date_text")
-    except Exception:
-        return spark.createDataFrame([], RECORD_SCHEMA)
-
-
-def stamp_days(records: DataFrame) -> DataFrame:
-    """Records with their strict feed day."""
-    return records.withColumn("partition_date", strict_feed_day(F.col("date_text")))
+        records = spark.read.parquet(f"{output}/records")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], RECORD_SCHEMA)  # the stream has had no batch yet
+    return records.select("capture_id", "offset", "pos", "review_id", "date_text")
