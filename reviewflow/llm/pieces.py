@@ -17,7 +17,7 @@ from collections import defaultdict
 from collections.abc import Iterable
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -205,9 +205,11 @@ def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
     """``doc`` (the whole input row) and ``pieces`` (ids) for every row of ``docs``; none for null and empty texts."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series(shared.value.encode(text or "" for text in texts), dtype=object)
+    @F.arrow_udf("array<int>")
+    def encode(texts: pa.Array) -> pa.Array:
+        ids = shared.value.encode(text.as_py() or "" for text in texts)
+        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+        return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *ids]))
 
     return docs.select(F.struct("*").alias("doc"), encode("text").alias("pieces"))
 
@@ -216,8 +218,8 @@ def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
     """Add ``decoded``, the text of ``pieces``; a null list gives null."""
     shared = encoded.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("string")
-    def decode(lists: pd.Series) -> pd.Series:
-        return pd.Series([None if ids is None else shared.value.decode(ids) for ids in lists], dtype=object)
+    @F.arrow_udf("string")
+    def decode(lists: pa.Array) -> pa.Array:
+        return pa.array([shared.value.decode(ids.values.to_numpy()) if ids.is_valid else None for ids in lists], pa.string())
 
     return encoded.withColumn("decoded", decode("pieces"))

@@ -17,7 +17,6 @@ from functools import reduce
 from itertools import combinations, repeat
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,9 +53,9 @@ def simhash(text: bytes, shingle_words: int) -> int:
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     """``(doc_id, fingerprint)`` for every row of ``docs``; a null text counts as empty."""
 
-    @F.pandas_udf("bigint")
-    def fingerprint(texts: pd.Series) -> pd.Series:
-        return pd.Series([simhash(text, shingle_words) for text in texts], dtype="int64")
+    @F.arrow_udf("bigint")
+    def fingerprint(texts: pa.Array) -> pa.Array:
+        return pa.array([simhash(text.as_py(), shingle_words) for text in texts], pa.int64())
 
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     return docs.select("doc_id", fingerprint(text).alias("fingerprint"))
