@@ -7,25 +7,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "reviewflow") -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs assume.
+def build_session(master: str = "local[*]", app_name: str = "reviewflow", **settings: str) -> SparkSession:
+    """Create (or reuse) a session; ``settings`` are Spark settings with ``_`` for the dots.
 
-    Adaptive execution re-plans joins and coalesces shuffle partitions at run
-    time; timestamps are zone-less, so the session runs in UTC.
+    Timestamps are zone-less, so the session runs in UTC. Everything else is
+    left to the cluster's own settings.
     """
-    return (
-        SparkSession.builder.master(master)
-        .appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "4096")
-        .getOrCreate()
-    )
+    builder = SparkSession.builder.master(master).appName(app_name)
+    builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
+    for name, value in ({"spark_sql_session_timeZone": "UTC"} | settings).items():
+        builder = builder.config(name.replace("_", "."), value)
+    return builder.getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
