@@ -13,6 +13,9 @@ from reviewflow.operators.quality import quality_gate as run_quality_gate
 from reviewflow.operators.staging import replay_daily, stage_mart_inputs, stage_reviews
 from reviewflow.plans import builds, runs, serving
 from reviewflow.plans.builds import MART, REVIEWS, STAGING, TYPED, USERS, VENUES, Window
+from reviewflow.plans.store import TableStore
+
+CHECKS = "quality_checks"
 
 
 def full_mart(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,11 +78,17 @@ def mart_append_increment(spark: SparkSession, folder: str, start: str = common.
     return builds.append_increment(store, raw, lookup, Window(start, end))
 
 
-def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
-    """Full build, then the not-null checks over the five tables."""
-    store = common.new_store(spark, "quality_gate")
-    builds.full_build(store, common.raw(spark, folder), common.lookup(spark, folder))
-    return run_quality_gate({name: store.read(name) for name in builds.MODEL_TABLES})
+def _checked_build(store: TableStore, spark: SparkSession, folder: str, as_of: str) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+    """Full build, the checks, and the export if all pass: the aggregate, the checks and what is published."""
+    mart = builds.full_build(store, common.raw(spark, folder), common.lookup(spark, folder))
+    gate = store.overwrite(CHECKS, run_quality_gate({name: store.read(name) for name in builds.MODEL_TABLES}), partition_by=None)
+    passed = gate.where("not gate_passed").isEmpty()
+    return mart, gate, serving.export_extract(store, mart, runs.EXTRACT, as_of, passed)
+
+
+def quality_gate(spark: SparkSession, folder: str, as_of: str = common.DEFAULT_AS_OF) -> DataFrame:
+    """Full build, then the not-null checks over the five tables; the extract is published only if all pass."""
+    return _checked_build(common.new_store(spark, "quality_gate"), spark, folder, as_of)[1]
 
 
 def serving_extract_export(spark: SparkSession, folder: str, as_of: str = common.DEFAULT_AS_OF) -> DataFrame:
@@ -88,11 +97,7 @@ def serving_extract_export(spark: SparkSession, folder: str, as_of: str = common
     Returns the published extract, or the extract's rows that would have
     been published when the gate failed and nothing was replaced.
     """
-    store = common.new_store(spark, "serving")
-    mart = builds.full_build(store, common.raw(spark, folder), common.lookup(spark, folder))
-    gate = run_quality_gate({name: store.read(name) for name in builds.MODEL_TABLES})
-    passed = gate.agg(F.min(F.col("gate_passed").cast("int"))).first()[0] == 1
-    published = serving.export_extract(store, mart, "review_aggregate_extract", as_of, passed)
+    mart, _, published = _checked_build(common.new_store(spark, "serving"), spark, folder, as_of)
     return published if published is not None else trends.filter_trailing_days(mart, as_of, serving.EXPORT_DAYS)
 
 

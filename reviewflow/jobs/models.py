@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewflow.jobs import common
-from reviewflow.operators import entities, quality, reports
+from reviewflow.operators import audience, entities, quality, reports
 from reviewflow.operators.staging import replay_daily, stage_reviews, with_review_json
 from reviewflow.plans.builds import REVIEWS, STAGING, TYPED, USERS, VENUES
+from reviewflow.plans.erasure import erase_accounts
 from reviewflow.sources.lookup import repeated_state_codes
 
 STAGED_KEY_COLUMNS = ("partition_date", "review_id", "file_name", "pos")
@@ -84,6 +85,32 @@ def cast_failures_report(spark: SparkSession, folder: str) -> DataFrame:
     return store.overwrite("quarantine_casts", failures, partition_by=None)
 
 
+def typed_rejects_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Per raw file, the reviews with values that a typed build would reject, to be mended at the source."""
+    return quality.typed_rejects_by_file(common.raw(spark, folder))
+
+
+def staging_null_id_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw files with documents that have no id; all of them together give one staged row."""
+    return quality.staging_null_id_report(common.raw(spark, folder))
+
+
+def erase_deleted_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrite raw files, staging and the users table without personal fields of deleted accounts; returns the users."""
+    store = common.new_store(spark, "erasure")
+    return erase_accounts(store, common.raw(spark, folder))
+
+
+def venue_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Every venue's average score, and those by each type of user."""
+    return audience.venue_scorecard(common.raw(spark, folder))
+
+
+def reviewer_retention_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of the users who first reviewed in a month review again in later months."""
+    return audience.reviewer_retention_by_month(common.raw(spark, folder))
+
+
 def documented_domain_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Staged reviews outside the documented score, user type and country domains."""
     return quality.documented_domain_violations(stage_reviews(common.raw(spark, folder)))

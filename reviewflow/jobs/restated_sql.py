@@ -363,3 +363,53 @@ SELECT 'user_type', CAST(count(user_type) AS BIGINT),
 UNION ALL
 SELECT 'country_code', CAST(count(country) AS BIGINT),
        CAST(count(*) FILTER (WHERE NOT regexp_full_match(country, '[A-Z]{{2}}')) AS BIGINT) FROM v"""
+
+FEED_PAGE_GAPS = """
+WITH stored AS (
+    SELECT DISTINCT capture_id, "offset" FROM (SELECT capture_id, "offset" FROM feed_pages UNION ALL SELECT capture_id, "offset" FROM relayed_pages)
+),
+runs AS (SELECT capture_id, max("offset") AS last FROM stored GROUP BY capture_id),
+wanted AS (SELECT capture_id, unnest(range(0, last, 30)) AS "offset" FROM runs),
+lost AS (
+    SELECT w.capture_id, w."offset", max(s."offset") FILTER (s."offset" < w."offset") AS stored_before,
+           min(s."offset") FILTER (s."offset" > w."offset") AS stored_after
+    FROM wanted w JOIN stored s ON w.capture_id = s.capture_id
+    GROUP BY ALL HAVING NOT bool_or(s."offset" = w."offset")
+)
+SELECT *, count(*) OVER (PARTITION BY capture_id, stored_after) AS gap_pages FROM lost"""
+
+STAGING_NULL_ID_REPORT = "WITH " + RAW_ELEMENTS_CTE + """,
+files AS (
+    SELECT partition_date, file_name, count(*) AS documents, list(CAST(pos AS INT) ORDER BY pos) AS positions
+    FROM elements WHERE json_extract_string(doc, '$.id') IS NULL GROUP BY ALL
+)
+SELECT *, row_number() OVER (ORDER BY partition_date NULLS LAST, file_name) = 1 AS holds_staged_row FROM files"""
+
+_BY_USER_TYPE = ", ".join(
+    f"count(*) FILTER (user_type = '{name}'), sum(score) FILTER (user_type = '{name}') / nullif(count(*) FILTER (user_type = '{name}'), 0)"
+    for name in ("DAVE", "CELEBRITY", "FAN")
+)
+VENUE_SCORECARD = "WITH " + STAGED_CTE + f""",
+reviews AS (
+    SELECT partition_date, review_id, {_text('$.venue.id')} AS venue_id, {_text('$.venue.name')} AS venue_name,
+           {_text('$.venue.city')} AS city_name, {_text('$.venue.state')} AS state_code, {_number('$.score')} AS score,
+           CASE WHEN {_text('$.user.id')} IS NOT NULL THEN {_text('$.user.type')} END AS user_type
+    FROM staged WHERE review_id IS NOT NULL AND {_text('$.venue.id')} IS NOT NULL
+),
+named AS (
+    SELECT venue_id, venue_name, city_name, state_code FROM reviews
+    QUALIFY row_number() OVER (PARTITION BY venue_id ORDER BY partition_date DESC NULLS LAST, review_id DESC) = 1
+),
+figures AS (SELECT venue_id, count(*), sum(score) / count(*), {_BY_USER_TYPE} FROM reviews GROUP BY venue_id)
+SELECT n.*, f.* EXCLUDE (venue_id) FROM named n JOIN figures f ON n.venue_id = f.venue_id"""
+
+REVIEWER_RETENTION_BY_MONTH = "WITH " + STAGED_CTE + f""",
+active AS (
+    SELECT DISTINCT {_text('$.user.id')} AS user_id, date_trunc('month', partition_date) AS month FROM staged
+    WHERE partition_date IS NOT NULL AND {_text('$.user.id')} IS NOT NULL
+),
+cohorts AS (SELECT user_id, min(month) AS cohort_month FROM active GROUP BY user_id),
+sizes AS (SELECT cohort_month, count(*) AS cohort_users FROM cohorts GROUP BY cohort_month)
+SELECT CAST(cohort_month AS DATE), CAST(date_diff('month', cohort_month, month) AS INT), cohort_users, count(*), count(*) / max(cohort_users)
+FROM active JOIN cohorts USING (user_id) JOIN sizes USING (cohort_month)
+GROUP BY ALL"""

@@ -12,7 +12,7 @@ and a record is kept when it lies in the window before that point.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewflow.functions.dates import day_sequence
@@ -21,6 +21,9 @@ from reviewflow.operators.runs import accepted_windows, landing_winners, resolve
 from reviewflow.sources.feed import distinct_pages, page_records
 
 FEED_POSITION = ("offset", "pos")
+PAGE_RECORDS = 30
+# Pages of a run that one task looks through at a time.
+PAGES_PER_SLICE = 10_000
 
 
 def cut_feed_at_window(records: DataFrame, windows: DataFrame) -> DataFrame:
@@ -145,3 +148,26 @@ def feed_repeated_reviews(pages: DataFrame) -> DataFrame:
         )
         .where("seen_count > 1")
     )
+
+
+def feed_page_gaps(pages: DataFrame, step: int = PAGE_RECORDS) -> DataFrame:
+    """Pages lost inside each run's paging: one row per missing offset below the run's highest stored one.
+
+    Each stored page is compared with the one before it. A long run is cut into
+    slices of offsets, and a slice starts from the last page of the slice before.
+    """
+    slice_of = F.floor(F.col("offset") / (step * PAGES_PER_SLICE)).alias("slice")
+    stored = pages.select("capture_id", "offset", slice_of).distinct()
+    before_slice = Window.partitionBy("capture_id").orderBy("slice")
+    earlier = stored.groupBy("capture_id", "slice").agg(F.max("offset").alias("last"))
+    earlier = earlier.select("capture_id", "slice", F.lag("last").over(before_slice).alias("earlier"))
+    before_page = F.lag("offset").over(Window.partitionBy("capture_id", "slice").orderBy("offset"))
+    followed = stored.withColumn("inside", before_page).join(earlier, ["capture_id", "slice"])
+    followed = followed.withColumn("stored_before", F.coalesce("inside", "earlier"))
+    first = F.coalesce(F.floor(F.col("stored_before") / step) + 1, F.lit(0)) * step
+    last = (F.ceil(F.col("offset") / step) - 1) * step
+    gaps = followed.select("capture_id", "stored_before", F.col("offset").alias("stored_after"), first.alias("first"), last.alias("last"))
+    lost = F.explode(F.sequence("first", "last", F.lit(step).cast("bigint"))).alias("offset")
+    return gaps.where("first <= last").select(
+        "capture_id", lost, "stored_before", "stored_after", ((F.col("last") - F.col("first")) / step + 1).cast("bigint").alias("gap_pages")
+    )

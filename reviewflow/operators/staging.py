@@ -8,6 +8,8 @@ without an id form one group, as in the warehouse models this replaces.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from reviewflow.operators.entities import mart_inputs
 from reviewflow.sources.raw import in_window, latest_loads, review_elements
 
 STAGING_KEY = ("partition_date", "review_id")
+# What decides which copy of a review is staged.
+COPY_ORDER = ("partition_date", "review_id", "file_name", "loaded_at", "pos")
 
 
 def earliest_first() -> tuple:
@@ -44,18 +48,23 @@ def review_elements_of_latest_loads(raw: DataFrame, start=None, end=None) -> Dat
     return review_elements(latest_loads(raw)).where(is_document("document"))
 
 
-def stage_mart_inputs(raw: DataFrame) -> DataFrame:
-    """What the aggregate reads of every staged review, without moving any document.
+def stage_fields(raw: DataFrame, read: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """A few fields of every staged review, without moving any document.
 
-    The few fields are read where the files lie. Superseded loads go by a join
-    with the newest load of each file name, repeated ones with the other copies.
+    ``read`` takes them from the elements where the files lie, and keeps ``COPY_ORDER``.
+    Superseded loads go by a join with the newest load of each file name, repeated
+    ones with the other copies.
     """
-    elements = review_elements(raw).where(is_document("document"))
-    fields = mart_inputs(elements, carry=("file_name", "loaded_at", "pos"))
+    fields = read(review_elements(raw).where(is_document("document")))
     newest = raw.groupBy("file_name").agg(F.max("loaded_at").alias("loaded_at"))
     return dedupe_earliest(fields.join(newest, ["file_name", "loaded_at"], "left_semi"))
 
 
+def stage_mart_inputs(raw: DataFrame) -> DataFrame:
+    """What the aggregate reads of every staged review."""
+    return stage_fields(raw, lambda elements: mart_inputs(elements, carry=("file_name", "loaded_at", "pos")))
+
+
 def stage_reviews(raw: DataFrame, start=None, end=None) -> DataFrame:
     """Staging rows: ``partition_date, review_id, file_name, pos, document``.
 

@@ -23,6 +23,11 @@ def feed_pages(spark: SparkSession, folder: str) -> DataFrame:
     return read_input(spark, folder, "feed_pages").select(*PAGE_COLUMNS)
 
 
+def relayed_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed pages of runs made on a second host and copied over later."""
+    return read_input(spark, folder, "relayed_pages").select(*PAGE_COLUMNS)
+
+
 def fetch_runs(spark: SparkSession, folder: str) -> DataFrame:
     return read_input(spark, folder, "fetch_runs").select(*RUN_COLUMNS)
 

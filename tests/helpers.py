@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("review_files", "feed_pages", "fetch_runs", "state_regions")
+TABLES = ("review_files", "feed_pages", "fetch_runs", "state_regions", "relayed_pages")
 
 
 def duck(folder: str, sql: str) -> list[tuple]:

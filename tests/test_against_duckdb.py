@@ -34,6 +34,10 @@ CASES = {
     "country_alias_report": (models.country_alias_report, sql.COUNTRY_ALIAS_REPORT),
     "mart_totals_reconcile": (marts.mart_totals_reconcile, sql.MART_TOTALS_RECONCILE),
     "check_row_count": (models.check_row_count, sql.CHECK_ROW_COUNT),
+    "feed_page_gaps": (feed.feed_page_gaps, sql.FEED_PAGE_GAPS),
+    "staging_null_id_report": (models.staging_null_id_report, sql.STAGING_NULL_ID_REPORT),
+    "venue_scorecard": (models.venue_scorecard, sql.VENUE_SCORECARD),
+    "reviewer_retention_by_month": (models.reviewer_retention_by_month, sql.REVIEWER_RETENTION_BY_MONTH),
     "documented_domain_violations": (models.documented_domain_violations, sql.DOCUMENTED_DOMAIN_VIOLATIONS),
 }
 
