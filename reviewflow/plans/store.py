@@ -147,23 +147,6 @@ class TableStore:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS SELECT * FROM {self.qualified(version)}")
         return self.read(name)
 
-    def replace_whole_partitioned(self, name: str, df: DataFrame) -> DataFrame:
-        """Replace a partitioned table with ``df`` after computing it into a scratch table.
-
-        ``df`` may read the table it replaces; days it no longer has are dropped.
-        """
-        scratch = self._scratch(df, DATE_COLUMN)
-        try:
-            if not self.exists(name):
-                self.overwrite(name, self.read(scratch), DATE_COLUMN)
-            else:
-                self._replace_days_from(name, scratch)
-                kept = set(self.days(scratch))
-                self.drop_days(name, [d for d in self.days(name) if d not in kept])
-        finally:
-            self._drop(scratch)
-        return self.read(name)
-
     def delete_date_range(self, name: str, start, end) -> DataFrame:
         """Remove every row whose day lies in the inclusive window; reversed bounds remove nothing."""
         if self.exists(name) and str(start) <= str(end):

@@ -10,16 +10,18 @@ Each micro-batch:
 3. recomputes, for those days only, the best element of every review id
    within the day (latest load per file, then file name, then position)
    and replaces those days of the ``day_best`` table;
-4. derives staging from ``day_best`` by keeping each id's earliest day,
-   and optionally the aggregate from staging.
+4. stages the ids of those days anew, each from its earliest day in
+   ``day_best``, and rewrites only the days that hold one of them, in
+   staging and optionally in the aggregate.
 
 Only touched days are parsed again, and the result does not depend on the
-order in which loads arrive or on how batches are split.
+order in which loads arrive or on how batches are split. A batch that stopped
+part way names the same days when it is replayed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewflow.functions.json import parse_array
@@ -57,7 +59,8 @@ class StagingMaintainer:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         loads = batch.dropDuplicates(["file_name", "loaded_at"]).select("file_name", "partition_date", "json_extract", "loaded_at")
-        loads.write.mode("overwrite").parquet(f"{self.loads_path}/batch_id={batch_id}")
+        # Sorted by day, so that a later read of some days skips most row groups.
+        loads.sortWithinPartitions("partition_date").write.mode("overwrite").parquet(f"{self.loads_path}/batch_id={batch_id}")
         loads.where(parse_array("json_extract").isNull()).write.mode("overwrite").parquet(
             f"{self.quarantine_path}/batch_id={batch_id}"
         )
@@ -66,15 +69,29 @@ class StagingMaintainer:
         touched = [r[0] for r in everything.join(names, "file_name", "left_semi").select("partition_date").distinct().collect()]
         if not touched:
             return
-        dated = [d for d in touched if d is not None]
-        scope = F.col("partition_date").isin(dated) if dated else F.lit(False)
-        if None in touched:
-            scope = scope | F.col("partition_date").isNull()
-        self.store.replace_days(DAY_BEST, best_per_day(everything.where(scope)), touched)
-        staged = dedupe_earliest(self.store.read(DAY_BEST))
-        self.store.replace_whole_partitioned(STAGING, staged)
+        self.store.replace_days(DAY_BEST, best_per_day(everything.where(on_days(touched))), touched)
+        self._restage(touched)
+
+    def _restage(self, touched: list) -> None:
+        """Stage the ids anew that touched days hold, or held when they were last staged."""
+        best = self.store.read(DAY_BEST)
+        staged = self.store.read(STAGING) if self.store.exists(STAGING) else best.limit(0)
+        ids = best.where(on_days(touched)).select("review_id").union(staged.where(on_days(touched)).select("review_id"))
+        ids = ids.distinct().withColumnRenamed("review_id", "_id").checkpoint()
+        same = F.col("review_id").eqNullSafe(F.col("_id"))
+        copies = best.join(ids, same, "left_semi")
+        days = list({row[0] for row in copies.select("partition_date").distinct().collect()} | set(touched))
+        others = staged.where(on_days(days)).join(ids, same, "left_anti")
+        staged = self.store.replace_days(STAGING, others.unionByName(dedupe_earliest(copies)), days)
         if self.lookup is not None:
-            self.store.replace_whole_partitioned(MART, review_aggregate(mart_inputs(self.store.read(STAGING)), self.lookup))
+            fresh = review_aggregate(mart_inputs(staged.where(on_days(days))), self.lookup)
+            self.store.replace_days(MART, fresh, days)
+
+
+def on_days(days: list) -> Column:
+    """Whether a row is of one of the days, None being no day."""
+    dated = F.col("partition_date").isin([day for day in days if day is not None])
+    return dated | F.col("partition_date").isNull() if None in days else dated
 
 
 def start_raw_stream(loads: DataFrame, store: TableStore, checkpoint: str, lookup: DataFrame | None = None,

@@ -15,7 +15,7 @@ from reviewflow.plans.builds import MART, MODEL_TABLES, Window
 from reviewflow.sources.raw import flatten_json_array, unreadable_elements
 from reviewflow.streaming.raw_stream import STAGING, StagingMaintainer
 from tests.helpers import rows_of, same_rows
-from tests.test_golden import D4, LOADED, golden_lookup, golden_raw, review
+from tests.test_golden import D1, D4, LOADED, golden_lookup, golden_raw, review
 
 RAW_SCHEMA = "file_name string, partition_date date, json_extract string, loaded_at timestamp_ntz"
 LATER = LOADED + dt.timedelta(days=1)
@@ -65,6 +65,20 @@ def test_a_review_that_gets_its_day_later_is_kept_once(spark):
     assert [r["review_count"] for r in store.read(MART).collect()] == [1]
 
 
+def test_a_small_batch_leaves_other_days_unwritten(spark):
+    store = common.new_store(spark, "small_batch")
+    keep_up = StagingMaintainer(store, golden_lookup(spark))
+
+    def files(day):
+        return {r[0] for name in (STAGING, MART) for r in store.read(name).where(F.col("partition_date") == day).select(F.input_file_name()).collect()}
+
+    keep_up(raw_file(spark, "f", D1, [review("a", D1, 8.0)]).union(raw_file(spark, "g", D4, [review("b", D4, 6.0)])), 0)
+    first, last = files(D1), files(D4)
+    keep_up(raw_file(spark, "h", D4, [review("c", D4, 3.0)], LATER), 1)
+    assert files(D1) == first and not files(D4) & last
+    assert store.read(MART).agg(F.sum("review_count"), F.sum("review_score_total")).first() == (3, 17.0)
+
+
 def test_landing_loaded_twice_changes_nothing(spark, sf001):
     store = common.new_store(spark, "load_twice")
     counts = []
