@@ -3,7 +3,8 @@
 Repetitive text compresses far better than prose, noise hardly at all. Short
 texts compress less, so every length has its own band of accepted ratios. The
 whole text and each fixed chunk of it must lie in the band for their length: a
-chunk shows a spoilt stretch that a long clean text would hide.
+chunk shows a spoilt stretch that a long clean text would hide. The last chunk
+ends with the text and may overlap the one before, so no byte is left out.
 """
 
 from __future__ import annotations
@@ -56,9 +57,10 @@ def in_band(data: bytes, compressor: zstandard.ZstdCompressor) -> bool:
 
 
 def compresses_well(data: bytes, compressor: zstandard.ZstdCompressor) -> bool:
-    """The whole text and all of its full chunks are in their bands."""
-    chunks = (data[i : i + CHUNK_BYTES] for i in range(0, len(data) - CHUNK_BYTES + 1, CHUNK_BYTES))
-    return in_band(data, compressor) and all(in_band(chunk, compressor) for chunk in chunks)
+    """The whole text and all of its chunks, which cover every byte of a text longer than one, are in their bands."""
+    last = len(data) - CHUNK_BYTES
+    starts = [*range(0, last, CHUNK_BYTES), last] if last > 0 else []
+    return in_band(data, compressor) and all(in_band(data[i : i + CHUNK_BYTES], compressor) for i in starts)
 
 
 def judge(data: bytes, compressor: zstandard.ZstdCompressor) -> tuple:

@@ -44,3 +44,12 @@ def test_a_spoilt_chunk_inside_a_long_clean_text_is_found():
     clean = made_up_words(20_000, 3).encode()
     assert quality.compresses_well(clean, compressor)
     assert not quality.compresses_well(clean[:50_000] + b"ha " * 3_000 + clean[50_000:], compressor)
+
+
+def test_noise_at_the_end_of_a_long_clean_text_is_found():
+    compressor = zstandard.ZstdCompressor(level=3)
+    clean = made_up_words(1_000, 3).encode()[:4_200]
+    noise = base64.b64encode(random.Random(4).randbytes(2_925))  # made up for the test
+    assert quality.compresses_well(clean, compressor)
+    assert quality.in_band(clean + noise, compressor)
+    assert not quality.compresses_well(clean + noise, compressor)
