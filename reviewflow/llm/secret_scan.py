@@ -2,12 +2,14 @@
 
 The patterns find assigned passwords, access keys and long hex strings. For
 everything else, two character Markov models, one of random strings and one of
-ordinary identifiers, are compared by the log of their likelihood ratio.
+ordinary identifiers, are compared by the log of their likelihood ratio. They
+also find a key between the ordinary words of a path or a name.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 
 import numpy as np
 import pandas as pd
@@ -23,15 +25,26 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}")
-SHORTEST_VALUE, SHORTEST_ACCESS = 6, 20
+SHORTEST_VALUE, SHORTEST_ACCESS, SHORTEST_RANDOM = 6, 20, 16
+CANDIDATE = re.compile(rf"[A-Za-z0-9+/_-]{{{SHORTEST_RANDOM},}}")
+LETTER = re.compile(r"[A-Za-z]")
+SEPARATOR = re.compile(r"[/_-]")
 
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
 PLACE = {char: i for i, char in enumerate(ALPHABET)}
-# Bounds of the training sample, and the mean log ratio per character from which a string counts as random.
+# Bounds of the training sample.
 SAMPLE_DOCUMENTS = 2_000
 SAMPLE_RANDOM = 4_000
+# The mean log ratio per character pair from which a whole string counts as random.
 THRESHOLD = 1.2
+# A stretch counts as random if its log ratios, each less DRIFT, add up to EVIDENCE. Held-out names stay below 9, and
+# 99 of 100 held-out keys of 16 letters and digits pass 30.
+DRIFT = 0.6
+EVIDENCE = 15.0
+# A key with separators of its own can lose the part before the first or after the last one.
+SHORTEST_PART = 12
+# Strings without letters are dates, card or phone numbers unless they are this long.
+LONG_NUMBER = 20
 
 
 def labelled_strings(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS, random_strings: int = SAMPLE_RANDOM) -> DataFrame:
@@ -39,7 +52,7 @@ def labelled_strings(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS, random_
 
     A hash of ``doc_id`` chooses about ``documents`` of them. Words next to a digit are left out, since they may be what is looked for.
     Both kinds come in all usual writings: snake, kebab and camel case, constants,
-    paths and dated names; base 16, 36 in either case, and 64.
+    paths and dated names; base 16, 36 in either case, and 64 with either pair of signs.
     """
     chosen = docs.where(hash_position("doc_id") * docs.count() < documents)
     words = F.regexp_extract_all("text", F.lit(r"(?<![A-Za-z0-9])([A-Za-z]{2,})(?![A-Za-z0-9])"), F.lit(1))
@@ -55,7 +68,8 @@ def labelled_strings(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS, random_
     )
     digests = docs.sparkSession.range(random_strings).select(F.sha2(F.col("id").cast("string"), 256).alias("digest"))
     base_36 = F.concat(*[F.conv(F.substring("digest", start, 16), 16, 36) for start in (1, 17, 33)])
-    writings = F.array("digest", F.rtrim(F.base64(F.unhex("digest")), F.lit("=")), base_36, F.lower(base_36))
+    base_64 = F.rtrim(F.base64(F.unhex("digest")), F.lit("="))
+    writings = F.array("digest", base_64, F.translate(base_64, "+/", "-_"), base_36, F.lower(base_36))
     return ordinary.union(digests.select(F.explode(writings), F.lit(True)))
 
 
@@ -77,11 +91,52 @@ def train_ratio(samples: DataFrame) -> np.ndarray:
     return random - ordinary
 
 
-def randomness(text: str, ratio: np.ndarray) -> float:
-    """Mean log likelihood ratio per character pair; a repeated character tells nothing, as in drawn lines."""
+def log_ratios(text: str, ratio: np.ndarray) -> np.ndarray:
+    """Log likelihood ratio of each character pair; a repeated character tells nothing, as in drawn lines."""
     codes = np.array([PLACE[char] for char in text])
     left, right = codes[:-1], codes[1:]
-    return float(np.where(left != right, ratio[left, right], 0.0).mean())
+    return np.where(left != right, ratio[left, right], 0.0)
+
+
+def rising_stretches(gains: list[float], least: float) -> list[tuple[int, int]]:
+    """``(start, end)`` of stretches that add up to ``least`` or more, end exclusive.
+
+    A stretch starts at a low of the running sum, and ends at its peak once the sum has fallen by ``least`` or to where it started.
+    """
+    found = []
+    start = end = 0
+    total = peak = 0.0
+    for at, gain in enumerate([*gains, float("-inf")], 1):
+        total += gain
+        if total > peak:
+            peak, end = total, at
+        elif total <= max(0.0, peak - least):
+            if peak >= least:
+                found.append((start, end))
+            start, total, peak = at, 0.0, 0.0
+    return found
+
+
+def random_parts(run: str, ratio: np.ndarray) -> list[tuple[int, int]]:
+    """``(start, end)`` of what looks random in a run of key characters: all of it, or stretches among ordinary words.
+
+    A stretch grows to the separators around it, since the ends of a key may look ordinary. Plain numbers are never random.
+    """
+    if run.isdigit():
+        return []
+    ratios = log_ratios(run, ratio)
+    if ratios.mean() > THRESHOLD and (len(run) >= LONG_NUMBER or LETTER.search(run)):
+        return [(0, len(run))]
+    cuts = [-1, *(m.start() for m in SEPARATOR.finditer(run)), len(run)]
+    parts: list[tuple[int, int]] = []
+    for first, last in rising_stretches((ratios - DRIFT).tolist(), EVIDENCE):
+        # A pair ends one character after it starts; separators at the ends belong to the words beside the key.
+        start = cuts[bisect_right(cuts, first) - 1] + 1
+        end = cuts[bisect_left(cuts, last)]
+        if parts and start < parts[-1][1]:
+            start = parts.pop()[0]
+        parts.append((start, end))
+    return [(start, end) for start, end in parts if end - start >= SHORTEST_PART and LETTER.search(run, start, end)]
 
 
 def blanked(text: str, spans: list[tuple[int, int, str]]) -> str:
@@ -102,8 +157,7 @@ def find_secrets(text: str, ratio: np.ndarray) -> list[tuple[int, int, str]]:
     spans += [(*m.span(), "access") for m in ACCESS.finditer(text) if len(m[0]) >= SHORTEST_ACCESS]
     spans += [(*m.span(), "hex") for m in HEX.finditer(text)]
     for m in CANDIDATE.finditer(blanked(text, spans)):
-        if not m[0].isdigit() and randomness(m[0], ratio) > THRESHOLD:
-            spans.append((*m.span(), "random"))
+        spans += [(m.start() + start, m.start() + end, "random") for start, end in random_parts(m[0], ratio)]
     return sorted(spans, key=lambda span: (span[0], KINDS.index(span[2])))
 
 

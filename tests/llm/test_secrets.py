@@ -35,3 +35,14 @@ def test_held_out_random_strings_are_told_from_names(ratio):
     assert caught >= 0.95 * len(keys)
     names = ["default_account_settings", "ChangeEveryAccountName", "shows/the/user/settings", "-" * 40, "2024-01-01/2024-12-31/names", "ACCOUNT_NAME_DEFAULT"]
     assert [name for name in names if found(name, ratio)] == []
+
+
+def test_random_keys_are_found_from_16_characters_on_and_behind_ordinary_words(ratio):
+    drawn = random.Random(6)
+    keys = ["".join(drawn.choices(string.ascii_letters + string.digits, k=16)) for _ in range(300)]
+    path = "shows/the/user/settings/and/the/default/account/name/"
+    assert sum(found(f"see {key}.", ratio) == [(key, "random")] for key in keys) >= 0.95 * len(keys)
+    assert sum(found(path + key, ratio) == [(key, "random")] for key in keys) >= 0.95 * len(keys)
+    two = f"{path}{keys[0]}/{path}{keys[1]}/{path}"
+    assert found(two, ratio) == [(keys[0], "random"), (keys[1], "random")]
+    assert found("4094-0092-4358-9165 and user/settings/4094009243589165", ratio) == []
