@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,13 +22,14 @@ from reviewflow.sources.landing import json_arrays, read_landing, write_landing
 
 RAW = "raw"
 EXTRACT = "review_aggregate_extract"
+RUN_MARTS = "run_aggregates"
 
 
 def isolated_run_marts(pages: DataFrame, runs: DataFrame, lookup: DataFrame) -> DataFrame:
     """The aggregate each accepted run would produce alone on empty tables, keyed by ``capture_id``.
 
-    Runs are independent, so all of them are computed in one job: the feed
-    cut per run, staging per (run, review id) keeping the earliest day then
+    A plan that writes no tables. Runs are independent, so all of them are
+    computed in one job: the feed cut per run, staging per (run, review id) keeping the earliest day then
     feed order, and the aggregate grouped by run as well.
     """
     kept = feedcut.kept_records(pages, runs)
@@ -78,3 +80,21 @@ def run_history(store: TableStore, pages: DataFrame, runs: DataFrame, lookup: Da
     for run in schedule:
         run_once(store, records, lookup, run, landing)
     return store.read(MART) if store.exists(MART) else review_aggregate(mart_inputs(records.limit(0)), lookup)
+
+
+def run_each_alone(results: TableStore, new_store: Callable[[], TableStore], pages: DataFrame, runs: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Take every accepted run through all its steps on empty tables of its own.
+
+    ``new_store`` gives each run its store, which keeps the run's landing
+    folder, tables and extract. Returns the aggregates of all runs, keyed by
+    ``capture_id``, from a table in ``results``.
+    """
+    records = page_records(pages)
+    none = review_aggregate(mart_inputs(records.limit(0)), lookup)
+    marts = results.overwrite(RUN_MARTS, none.select(F.lit(0).cast("bigint").alias("capture_id"), "*"), partition_by=None)
+    for run in accepted_windows(runs).orderBy("requested_at", "capture_id").collect():
+        store = new_store()
+        run_once(store, records, lookup, run, f"{store.location}/landing")
+        mart = store.read(MART).select(F.lit(run.capture_id).cast("bigint").alias("capture_id"), "*")
+        marts = results.append(RUN_MARTS, mart, partition_by=None)
+    return marts

@@ -18,31 +18,35 @@ RECORDS_PER_FILE = 3000
 
 
 def json_arrays(records: DataFrame, days: DataFrame, records_per_file: int = RECORDS_PER_FILE) -> DataFrame:
-    """``(partition_date, value)`` rows, each value one JSON array of documents in feed order.
+    """``(partition_date, shard, value)`` rows, each value one JSON array of documents in feed order; so are a day's shards.
 
     ``records`` carries ``partition_date, offset, pos, document``; ``days``
     lists every day to land (``partition_date``), so empty days get ``[]``.
     """
     shard = F.floor(F.col("offset") / F.lit(records_per_file))
     entries = F.sort_array(F.collect_list(F.struct("offset", "pos", F.to_json("document").alias("json"))))
-    arrays = records.groupBy("partition_date", shard.alias("_shard")).agg(entries.alias("_entries")).select(
+    arrays = records.groupBy("partition_date", shard.alias("shard")).agg(entries.alias("_entries")).select(
         "partition_date",
+        "shard",
         F.concat(F.lit("["), F.array_join(F.transform("_entries", lambda e: e["json"]), ","), F.lit("]")).alias("value"),
     )
     empty = days.select("partition_date").join(arrays.select("partition_date").distinct(), "partition_date", "left_anti")
-    return arrays.unionByName(empty.withColumn("value", F.lit("[]")))
+    return arrays.unionByName(empty.select("partition_date", F.lit(0).cast("bigint").alias("shard"), F.lit("[]").alias("value")))
 
 
 def write_landing(arrays: DataFrame, path: str) -> None:
     """Write one file per array, replacing only the days present in ``arrays``.
 
     One array per file matters: a reader of whole files parses one JSON
-    value per file.
+    value per file. A day's files are numbered in feed order, since the
+    first copy of a review by file name is the one that counts.
     """
     spark = arrays.sparkSession
     with dynamic_partition_overwrite(spark):
         (
             arrays.repartition("partition_date")
+            .sortWithinPartitions("partition_date", "shard")
+            .drop("shard")
             .write.mode("overwrite")
             .option("maxRecordsPerFile", 1)
             .partitionBy("partition_date")
