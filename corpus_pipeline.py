@@ -12,12 +12,13 @@ from reviewflow.llm import exact_dedup, language, mixing, pieces, simhash
 from reviewflow.llm.jobs import documents
 from reviewflow.session import new_run_folder
 
-# A text whose best language is less likely than this is not in any language that the corpus is labelled with.
+# The score is a share among the learned languages alone, so this limit rejects near ties. A text in another
+# language that uses the same script mostly stays.
 LEAST_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language learned from the labels; texts without letters and undecided ones go."""
+    """All documents but those without letters and those whose best languages nearly tie."""
     found = language.identify(docs, language.train(docs))
     known = (F.col("lang_pred") != language.UNDECIDED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
     return found.where(known).select("doc.*")
