@@ -18,7 +18,13 @@ URL_RULES = {
     "net/fr/": "block",
 }
 # A host is listed if one of its names, cut at dots and hyphens, is one of these.
-BLOCKED_NAMES = ("ads", "adult", "bets", "casino", "pills", "spam")
+BLOCKED_NAMES = (
+    *("ads", "adserver", "adverts", "popads"),
+    *("adult", "escorts", "porn", "xxx"),
+    *("bet", "bets", "betting", "bingo", "casino", "casinos", "gambling", "jackpot", "poker", "roulette"),
+    *("cialis", "pills", "viagra"),
+    *("malware", "phishing", "scam", "spam", "warez"),
+)
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,11 +55,16 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *counts, F.sha2(by_pattern, 256).alias("base_sha256"), span_text(F.col("secrets")).alias("spans"))
 
 
+def unwanted_host(host: Column) -> Column:
+    """Whether a host has the name of an unwanted kind of site: advertising, adult, gambling, pills, fraud."""
+    return F.arrays_overlap(F.split(host, "[.-]"), F.array(*map(F.lit, BLOCKED_NAMES)))
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """A verdict for every page's url, by rule or else by the list of unwanted hosts."""
     urls = read_input(spark, folder, "pages").select("page_id", "url")
     hosts = urls.select(url_filter.url_host(F.col("url")).alias("key")).distinct()
-    listed = hosts.where(F.arrays_overlap(F.split("key", "[.-]"), F.array(*map(F.lit, BLOCKED_NAMES))))
+    listed = hosts.where(unwanted_host(F.col("key")))
     return url_filter.judge_urls(urls, listed, URL_RULES).drop("url")
 
 
