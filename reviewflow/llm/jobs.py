@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewflow.llm import exact_dedup, language, mixing, pieces, quality, secret_scan, sharding, simhash, token_counts, url_filter
+from reviewflow.llm import exact_dedup, jaccard_join, language, mixing, pieces, quality, secret_scan, sharding, simhash, token_counts, url_filter
 from reviewflow.session import new_run_folder
 from reviewflow.sources.tables import read_input
 
@@ -124,3 +124,8 @@ def text_quality(spark: SparkSession, folder: str) -> DataFrame:
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, which of its exact copies stays."""
     return exact_dedup.copy_groups(documents(spark, folder))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85% of their 4-word shingles."""
+    return jaccard_join.similar_groups(documents(spark, folder), shingle_words=4, percent=85)
