@@ -23,6 +23,7 @@ from xxhash import xxh3_128_digest, xxh64_intdigest
 
 from reviewflow.llm.components import connected_components
 from reviewflow.llm.simhash import merge_labels
+from reviewflow.session import new_run_folder
 
 PIVOTS = 8
 # A part holds documents up to this many shingles; each document counts for some more, which bounds their number too.
@@ -54,10 +55,10 @@ def shingle_set(text: bytes, shingle_words: int) -> np.ndarray:
 
 
 def size_classes(percent: int) -> np.ndarray:
-    """First set size of each class; linked sets lie in one class or in two that follow each other."""
+    """First set size of each class; the larger of two linked sets lies in the class of the smaller one or in the next."""
     firsts = [1]
     while firsts[-1] < 2**31:
-        firsts.append(max(firsts[-1] + 1, -(-firsts[-1] * 100 // percent)))
+        firsts.append(max(firsts[-1] + 1, -(-firsts[-1] * 100**2 // percent**2)))
     return np.array(firsts)
 
 
@@ -70,7 +71,9 @@ def segment_keys(shingles: np.ndarray, classes: np.ndarray, percent: int, seed:
     keys = [np.empty(0, np.uint64)]
     own = int(np.searchsorted(classes, len(shingles), side="right")) - 1
     mixed = scramble(shingles, seed + 1)
-    for chosen in (own, own + 1):
+    # The next class only matters to sets that a larger one in it may be linked with.
+    reaches_next = len(shingles) * 100 >= int(classes[own + 1]) * percent
+    for chosen in (own, own + 1) if reaches_next else (own,):
         differing = 2 * (100 - percent) * (int(classes[chosen + 1]) - 1) // (100 + percent)
         if not differing or not len(shingles):
             continue
@@ -100,8 +103,8 @@ def lists_of(column: pa.Array) -> list[np.ndarray]:
 def neighbourhoods(keyed: DataFrame) -> DataFrame:
     """``(node, region)``: nodes joined up by common keys. ``keyed`` has ``region``, ``node`` and ``keys``; a region is never left."""
     rows = keyed.select("region", "node", F.explode("keys").alias("key"))
-    groups = rows.groupBy("region", "key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    links = rows.join(groups.drop("high"), ["region", "key"]).where("node != low").select("node", "low").distinct()
+    lowest = F.min("node").over(Window.partitionBy("region", "key")).alias("low")
+    links = rows.select("node", lowest).where("node != low").distinct()
     return connected_components(links).withColumnRenamed("root", "region")
 
 
@@ -210,7 +213,10 @@ def regions_of(described: DataFrame, docs: DataFrame, shingle_words: int, percen
         classes = size_classes(percent)
         return F.arrow_udf(lambda sets: list_array([segment_keys(own, classes, percent, seed) for own in lists_of(sets)]), "array<bigint>")
 
-    regions = neighbourhoods(described.select(F.lit(0).alias("region"), "node", "keys"))
+    # Read back from files, so that Spark knows its size: mostly small enough to leave the texts where they are.
+    folder = new_run_folder(docs.sparkSession, "neighbourhoods")
+    neighbourhoods(described.select(F.lit(0).alias("region"), "node", "keys")).write.parquet(folder)
+    regions = docs.sparkSession.read.parquet(folder)
     members = docs.join(regions, "node").select("region", "node", shingled("body").alias("shingles")).checkpoint()
     before = pairs_inside(members)
     for seed in count(1):
