@@ -25,9 +25,9 @@ from reviewflow.llm.components import connected_components
 from reviewflow.llm.simhash import merge_labels
 from reviewflow.session import new_run_folder
 
-PIVOTS = 8
+PIVOTS = 4
 # A part holds documents up to this many shingles; each document counts for some more, which bounds their number too.
-PART_SHINGLES = 500_000
+PART_SHINGLES = 2_000_000
 DOCUMENT_COST = 500
 COLUMNS_AT_ONCE = 2_048
 ODD = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93), np.uint64(0xC2B2AE3D27D4EB4F))
@@ -138,7 +138,7 @@ def parts_of_regions(members: DataFrame, percent: int) -> tuple[DataFrame, DataF
 
     measured = members.join(pivots, "region", "left").withColumn("far", to_pivots("shingles", "pivots.shingles"))
     near = F.array_position("far", F.array_min("far"))
-    ring = F.floor(F.array_min("far") / F.lit(radius / 2))
+    ring = F.floor(F.array_min("far") / F.lit(radius))
     cells = measured.select("region", "node", "shingles", "far", F.coalesce("pivots.node", F.array().cast("array<bigint>")).alias("pivots"),
                             F.coalesce(near, F.lit(0)).alias("cell"), F.coalesce(ring, F.lit(0)).alias("ring")).checkpoint()
     sizes = cells.groupBy("region", "cell", "ring").agg(F.ceil(F.sum(cost) / PART_SHINGLES).alias("pieces"))
@@ -173,9 +173,9 @@ def link_meeting(docs: pa.Table, percent: int) -> pa.Table:
     """Links that join up all linked documents of two parts (``side`` 1 and 2) or of one (0)."""
     nodes, side = (docs[name].to_numpy() for name in ("node", "side"))
     sets = lists_of(docs["shingles"].combine_chunks())
-    sizes = np.array([len(own) for own in sets])
+    sizes = np.array([len(own) for own in sets], np.int32)
     left, right = np.flatnonzero(side <= 1), np.flatnonzero(side != 1)
-    shared = shared_counts([sets[i] for i in left], [sets[i] for i in right]).astype(np.int64)
+    shared = shared_counts([sets[i] for i in left], [sets[i] for i in right]).astype(np.int32)
     whole = sizes[left][:, None] + sizes[right][None, :] - shared
     a, b = np.nonzero(100 * shared >= percent * whole)
     label = merge_labels(np.arange(len(nodes)), left[a], right[b])

@@ -37,7 +37,7 @@ def made_up_families(families, copies, seed):
     return rows
 
 
-@pytest.mark.parametrize("part", [500_000, 15_000])
+@pytest.mark.parametrize("part", [2_000_000, 15_000])
 def test_groups_equal_those_of_all_pairs(spark, monkeypatch, part):
     monkeypatch.setattr(jaccard_join, "PART_SHINGLES", part)
     for rows, width, percent in ((made_up_families(30, 12, 1), 4, 85), (made_up_families(2, 150, 2), 2, 70)):
