@@ -217,14 +217,14 @@ def regions_of(described: DataFrame, docs: DataFrame, shingle_words: int, percen
     folder = new_run_folder(docs.sparkSession, "neighbourhoods")
     neighbourhoods(described.select(F.lit(0).alias("region"), "node", "keys")).write.parquet(folder)
     regions = docs.sparkSession.read.parquet(folder)
-    members = docs.join(regions, "node").select("region", "node", shingled("body").alias("shingles")).checkpoint()
-    before = pairs_inside(members)
+    sets = docs.join(regions, "node").select("node", shingled("body").alias("shingles")).checkpoint()
+    before = pairs_inside(regions)
     for seed in count(1):
-        finer = neighbourhoods(members.select("region", "node", dealt(seed)("shingles").alias("keys")))
-        members = members.drop("region").join(finer, "node").select("region", "node", "shingles").checkpoint()
-        now = pairs_inside(members)
+        keyed = sets.join(regions, "node").select("region", "node", dealt(seed)("shingles").alias("keys"))
+        regions = neighbourhoods(keyed)
+        now = pairs_inside(regions)
         if 2 * now >= before:
-            return members
+            return sets.join(regions, "node")
         before = now
 
 
