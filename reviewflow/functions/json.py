@@ -28,18 +28,37 @@ def parse_array(text: Column | str) -> Column:
     """``array<variant>`` of a JSON array body; NULL for anything else.
 
     Truncated text, an object or a scalar all give NULL, so callers can
-    both test a body and explode it from this one expression. Each element
-    is parsed by itself: a variant holds 128 MiB at most, a body any number
-    of reviews. An element that is no valid document (a bare string, or an
-    object that repeats a key) is kept as text.
+    both test a body and explode it from this one expression. An object that
+    repeats a key can't be a variant and is kept as its text; then the other
+    elements of its array are parsed one by one.
     """
-    elements = F.from_json(_col(text), "array<string>")
-    return F.transform(elements, lambda element: F.coalesce(F.try_parse_json(element), element.cast("variant")))
+    text = _col(text)
+    return F.coalesce(F.from_json(text, "array<variant>"), _parse_each(text))
+
+
+def _parse_each(text: Column) -> Column:
+    """The elements of an array, each parsed by itself.
+
+    ``from_json`` gives elements as text without their quotes, so a string that
+    holds JSON looks like a document. The array's own text tells them apart: the
+    running position ``at`` is where an element begins in it.
+    """
+    written = F.get_json_object(text, "$")
+
+    def add(done: Column, element: Column) -> Column:
+        quoted = F.substr(written, done["at"], F.lit(1)) == '"'
+        plain = F.coalesce(element, F.lit("null"))
+        size = F.when(quoted, F.length(F.to_json(F.array(element))) - 2).otherwise(F.length(plain))
+        parsed = F.when(quoted, element.cast("variant")).otherwise(F.coalesce(F.try_parse_json(plain), element.cast("variant")))
+        return F.struct((done["at"] + size + 1).alias("at"), F.concat(done["values"], F.array(parsed)).alias("values"))
+
+    start = F.struct(F.lit(2).alias("at"), F.array().cast("array<variant>").alias("values"))
+    return F.aggregate(F.from_json(text, "array<string>"), start, add, lambda done: done["values"])
 
 
 def is_document(doc: Column | str) -> Column:
-    """Whether an element of an array was readable; those that were not are text."""
-    return F.coalesce(json_kind(doc, "$") != "STRING", F.lit(True))
+    """Whether an element of an array is an object; other values have no fields to read."""
+    return F.coalesce(json_kind(doc, "$").startswith("OBJECT"), F.lit(False))
 
 
 def json_value(doc: Column | str, path: str) -> Column:

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewflow.jobs import common
-from reviewflow.operators import reports, trends
+from reviewflow.operators import breaks, reports, trends
 from reviewflow.operators.entities import mart_inputs
 from reviewflow.operators.mart import keyed_join_totals, review_aggregate
 from reviewflow.operators.quality import quality_gate as run_quality_gate
 from reviewflow.operators.staging import replay_daily, stage_mart_inputs, stage_reviews
-from reviewflow.plans import builds, runs, serving
+from reviewflow.plans import builds, nightly, runs, serving
 from reviewflow.plans.builds import MART, REVIEWS, STAGING, TYPED, USERS, VENUES, Window
 from reviewflow.plans.store import TableStore
 
@@ -138,6 +138,28 @@ def trend_split_by_user_type(spark: SparkSession, folder: str) -> DataFrame:
     return trends.trend_split_by(full_mart(spark, folder), "month", "user_type")
 
 
+def dashboard_all_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Every trend line of the dashboard in one table."""
+    return trends.all_series(full_mart(spark, folder))
+
+
+def region_score_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of weeks in which a region's average score kept its level."""
+    return breaks.score_breaks(trend_split_by_region(spark, folder))
+
+
+def nightly_catch_up_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Catch up on all nights on which files arrived; returns how each night changed the days it reloaded."""
+    store = common.new_store(spark, "nightly")
+    log = nightly.catch_up(store, common.raw(spark, folder), common.lookup(spark, folder))
+    return log.select("loaded_on", "partition_date", "review_count", "review_score_total", "count_change")
+
+
+def mart_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Every change to the aggregate's figures, night by night."""
+    return nightly.follow_mart(common.new_store(spark, "change_log"), common.raw(spark, folder), common.lookup(spark, folder))
+
+
 def filter_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     """Aggregate rows of US or GB venues at price level 2 or unknown."""
     selections = {"country_code": ["US", "GB"], "price_level": ["2", None]}

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewflow.jobs import common
-from reviewflow.operators import audience, entities, quality, reports
+from reviewflow.operators import audience, entities, history, quality, reports, same_venues
 from reviewflow.operators.staging import replay_daily, stage_reviews, with_review_json
 from reviewflow.plans.builds import REVIEWS, STAGING, TYPED, USERS, VENUES
 from reviewflow.plans.erasure import erase_accounts
 from reviewflow.sources.lookup import repeated_state_codes
 
+SKETCHES = "reviewer_sketches"
 STAGED_KEY_COLUMNS = ("partition_date", "review_id", "file_name", "pos")
 
 
@@ -111,6 +112,28 @@ def reviewer_retention_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return audience.reviewer_retention_by_month(common.raw(spark, folder))
 
 
+def venue_as_of_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Every review's venue, its missing place and price level filled from what was known when it was written."""
+    return history.venue_as_of_review(history.venue_sightings(common.raw(spark, folder)))
+
+
+def venue_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Which name, address, place and price level each venue showed, from when until when."""
+    return history.venue_history(history.venue_sightings(common.raw(spark, folder)))
+
+
+def same_venue_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Venues listed under several ids."""
+    return same_venues.same_venue_groups(history.venue_sightings(common.raw(spark, folder)))
+
+
+def active_reviewers_by_range(spark: SparkSession, folder: str) -> DataFrame:
+    """How many users reviewed in ranges of 1 to 365 days, from stored summaries of each day."""
+    store = common.new_store(spark, "active_reviewers")
+    sketches = store.replace_days(SKETCHES, audience.reviewer_sketches(common.raw(spark, folder)), [])
+    return audience.active_reviewers(sketches)
+
+
 def documented_domain_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Staged reviews outside the documented score, user type and country domains."""
     return quality.documented_domain_violations(stage_reviews(common.raw(spark, folder)))

@@ -1,7 +1,10 @@
-"""Who reviews what: venue scores by type of user, and how long reviewers stay."""
+"""Who reviews what: venue scores by type of user, how long reviewers stay, and how many are active."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,3 +55,48 @@ def reviewer_retention_by_month(raw: DataFrame) -> DataFrame:
     return counted.withColumn("cohort_users", users).select(
         "cohort_month", "months_after", "cohort_users", "active_users", (F.col("active_users") / F.col("cohort_users")).alias("retention")
     )
+
+
+RANGE_DAYS = (1, 7, 28, 91, 365)
+# Sketches of 2 ** 14 registers: estimates lie within about 1% of the exact number.
+SKETCH_SIZE = 14
+
+
+def reviewer_sketches(raw: DataFrame) -> DataFrame:
+    """``partition_date, sketch``: a small summary of who reviewed on each day, of bounded size however many did."""
+    reviews = stage_fields(raw, lambda elements: elements.select(*COPY_ORDER, json_text("document", "$.user.id").alias("user_id")))
+    known = reviews.where("partition_date is not null and user_id is not null")
+    return known.groupBy("partition_date").agg(F.hll_sketch_agg("user_id", SKETCH_SIZE).alias("sketch"))
+
+
+def shorter_ranges(days: int, ranges: Sequence[int]) -> list[tuple[int, int]]:
+    """A range of days as shorter ones: how long each is, and how many days before the range's end it ends."""
+    parts, back = [], 0
+    while back < days:
+        parts.append((max(r for r in ranges if r < days and r <= days - back), back))
+        back += parts[-1][0]
+    return parts
+
+
+def active_reviewers(sketches: DataFrame, ranges: Sequence[int] = RANGE_DAYS) -> DataFrame:
+    """``range_end, range_days, active_users``: estimated different users in the days that end with each day of reviews.
+
+    Sketches merge without counting anyone twice. A long range is merged from the next shorter ones, so a year
+    takes a few merges a day, and no review is read. ``ranges`` begins with 1.
+    """
+    merged = {1: sketches.select(F.col("partition_date").alias("range_end"), "sketch")}
+    for days in ranges[1:]:
+        pieces = None
+        for length in {length for length, _ in shorter_ranges(days, list(merged))}:
+            ends = F.array(*[F.date_add("range_end", back) for size, back in shorter_ranges(days, list(merged)) if size == length])
+            piece = merged[length].select(F.explode(ends).alias("range_end"), "sketch")
+            pieces = piece if pieces is None else pieces.union(piece)
+        merged[days] = pieces.groupBy("range_end").agg(F.hll_union_agg("sketch").alias("sketch"))
+    ends = sketches.select(F.col("partition_date").alias("range_end"))
+    counted = [
+        of_days.join(ends, "range_end", "left_semi").select(
+            "range_end", F.lit(days).alias("range_days"), F.hll_sketch_estimate("sketch").cast("double").alias("active_users")
+        )
+        for days, of_days in merged.items()
+    ]
+    return reduce(DataFrame.union, counted)

@@ -3,7 +3,8 @@
 The review id is the document's id as text, so a numeric id and its text
 form are one review. Among copies the earliest day wins, then the smallest
 file name, then the smallest position; days run NULL last. All documents
-without an id form one group, as in the warehouse models this replaces.
+without an id form one group, as in the warehouse models this replaces;
+array elements that are no objects have no id either.
 """
 
 from __future__ import annotations
@@ -13,7 +14,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewflow.functions.json import is_document
 from reviewflow.operators.entities import mart_inputs
 from reviewflow.sources.raw import in_window, latest_loads, review_elements
 
@@ -45,7 +45,7 @@ def review_elements_of_latest_loads(raw: DataFrame, start=None, end=None) -> Dat
         raise ValueError("give both window bounds or neither")
     if start is not None:
         raw = in_window(raw, start, end)
-    return review_elements(latest_loads(raw)).where(is_document("document"))
+    return review_elements(latest_loads(raw))
 
 
 def stage_fields(raw: DataFrame, read: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -55,7 +55,7 @@ def stage_fields(raw: DataFrame, read: Callable[[DataFrame], DataFrame]) -> Data
     Superseded loads go by a join with the newest load of each file name, repeated
     ones with the other copies.
     """
-    fields = read(review_elements(raw).where(is_document("document")))
+    fields = read(review_elements(raw))
     newest = raw.groupBy("file_name").agg(F.max("loaded_at").alias("loaded_at"))
     return dedupe_earliest(fields.join(newest, ["file_name", "loaded_at"], "left_semi"))
 

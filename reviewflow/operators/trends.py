@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewflow.functions.dates import as_date, days_before, period_start
+from reviewflow.functions.dates import GRAINS, as_date, days_before, period_start
 
 METRICS = ("review_count", "review_score_total", "average_score")
 DIMENSIONS = (
@@ -90,3 +90,23 @@ def trend_metric(mart: DataFrame, grain: str, metric: str | None = None, split_b
     if metric not in METRICS:
         raise ValueError(f"metric must be one of {METRICS}, not {metric!r}")
     return out.select(*keys, metric)
+
+
+def all_series(mart: DataFrame) -> DataFrame:
+    """Every line the dashboard can draw: each granularity, whole or split by each dimension.
+
+    ``split_by`` is ``none`` or a dimension, and ``split_value`` its value, NULL also for the dimension's own
+    NULLs. All splits are summed per day in one pass; weeks and months are made of the days.
+    """
+    day, dimensions = "partition_date", DIMENSIONS
+    sets = [[day], *[[day, name] for name in dimensions]]
+    split = [(F.grouping(name) == 0, name) for name in dimensions]
+    days = mart.where(F.col(day).isNotNull()).groupingSets(sets, day, *dimensions).agg(
+        F.sum("review_count").alias("review_count"),
+        F.sum("review_score_total").alias("review_score_total"),
+        F.coalesce(*[F.when(used, F.lit(name)) for used, name in split], F.lit("none")).alias("split_by"),
+        F.coalesce(*[F.when(used, F.col(name)) for used, name in split]).alias("split_value"),
+    )
+    periods = F.array(*[F.struct(F.lit(grain).alias("grain"), period_start(F.col(day), grain).alias("period")) for grain in GRAINS])
+    lines = days.select(F.explode(periods).alias("at"), "split_by", "split_value", "review_count", "review_score_total")
+    return average_score(lines.select("at.*", "split_by", "split_value", "review_count", "review_score_total"), ["grain", "period", "split_by", "split_value"])

@@ -43,11 +43,11 @@ def full_build(store: TableStore, raw: DataFrame, lookup: DataFrame) -> DataFram
 
     Staging is written once and read back for the typed tables and the
     aggregate, so the raw documents are parsed and deduplicated only once.
+    These four only read staging and are written side by side.
     """
     staged = store.overwrite(STAGING, stage_reviews(raw))
-    for name, project in TYPED.items():
-        store.overwrite(name, project(staged))
-    return store.overwrite(MART, review_aggregate(mart_inputs(staged), lookup))
+    tables = {name: project(staged) for name, project in TYPED.items()}
+    return store.overwrite_all(tables | {MART: review_aggregate(mart_inputs(staged), lookup)})[MART]
 
 
 def window_build(store: TableStore, raw: DataFrame, lookup: DataFrame, window: Window,

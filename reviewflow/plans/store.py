@@ -6,9 +6,9 @@ does have:
 * a window reload writes the new rows to a scratch table first, replaces
   the window's day partitions from it with a dynamic partition overwrite,
   then drops window days that no longer have rows;
-* an upsert merges incoming rows with the stored rows of the days they
-  touch (a null-safe anti join on the key), stages the merge, and replaces
-  only those days.
+* an upsert writes the incoming rows to a scratch table, merges them with
+  the stored rows of the days they touch (a null-safe anti join on the key)
+  and replaces only those days.
 
 Computing into a scratch table before touching the target means a job that
 stops part way leaves every day either old or new, and a rerun of the same
@@ -22,7 +22,9 @@ import contextlib
 import datetime as dt
 import uuid
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,6 +107,12 @@ class TableStore:
         self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET TBLPROPERTIES ('{COLUMN_ORDER}' = '{order}')")
         return self.read(name)
 
+    def overwrite_all(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Replace several whole tables that don't read one another, side by side."""
+        with ThreadPoolExecutor(len(tables)) as pool:
+            written = {name: pool.submit(inheritable_thread_target(self.spark)(self.overwrite), name, df) for name, df in tables.items()}
+            return {name: table.result() for name, table in written.items()}
+
     def append(self, name: str, df: DataFrame, partition_by: str | None = DATE_COLUMN) -> DataFrame:
         """Add ``df`` to the table, creating it if missing; nothing is removed."""
         if self.exists(name):
@@ -160,37 +168,33 @@ class TableStore:
         ``df`` should only hold rows of the window. The table is created when
         missing; window days without new rows are dropped.
         """
-        window = window_days(start, end)
-        scratch = self._scratch(df, DATE_COLUMN)
-        try:
-            if not self.exists(name):
-                self.overwrite(name, self.read(scratch), DATE_COLUMN)
-            else:
-                self._replace_days_from(name, scratch)
-            loaded = set(self.days(scratch))
-            self.drop_days(name, [d for d in window if d not in loaded])
-        finally:
-            self._drop(scratch)
-        return self.read(name)
+        return self.replace_days(name, df, window_days(start, end))
 
     def replace_days(self, name: str, df: DataFrame, days: Iterable[dt.date | None]) -> DataFrame:
         """Make each listed day hold exactly ``df``'s rows of that day; unlisted days stay.
 
-        Like ``reload_date_range`` for a set of days that need not be
-        contiguous; listed days left without rows are dropped.
+        The days need not be contiguous; listed days left without rows are dropped.
         """
+        if not self.exists(name):
+            return self.overwrite(name, df, DATE_COLUMN)
         scratch = self._scratch(df, DATE_COLUMN)
         try:
-            if not self.exists(name):
-                self.overwrite(name, self.read(scratch), DATE_COLUMN)
-            else:
-                self._replace_days_from(name, scratch)
+            self._replace_days_from(name, scratch)
             loaded = set(self.days(scratch))
             self.drop_days(name, [d for d in days if d not in loaded])
         finally:
             self._drop(scratch)
         return self.read(name)
 
+    def replace_partitions(self, name: str, df: DataFrame, partition_by: str) -> DataFrame:
+        """Replace the partitions that ``df`` has rows of, in a table partitioned by any column; others stay."""
+        if not self.exists(name):
+            return self.overwrite(name, df, partition_by)
+        columns = self.spark.table(self.qualified(name)).columns
+        with dynamic_partition_overwrite(self.spark):
+            df.select(*columns).hint("rebalance", partition_by).write.insertInto(self.qualified(name), overwrite=True)
+        return self.read(name)
+
     def upsert_by_key(self, name: str, df: DataFrame, keys: Sequence[str] = (DATE_COLUMN, "review_id")) -> DataFrame:
         """Replace stored rows whose key matches an incoming row; keep the rest.
 
@@ -202,18 +206,21 @@ class TableStore:
             raise ValueError(f"the upsert key must include {DATE_COLUMN}")
         if not self.exists(name):
             return self.overwrite(name, df, DATE_COLUMN)
-        touched = [row[0] for row in df.select(DATE_COLUMN).distinct().collect()]
-        days = [d for d in touched if d is not None]
-        cond = F.col(DATE_COLUMN).isin(days) if days else F.lit(False)
-        if None in touched:
-            cond = cond | F.col(DATE_COLUMN).isNull()
-        old = self.read(name).where(cond)
-        incoming = df.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
-        match = [old[k].eqNullSafe(incoming[f"_new_{k}"]) for k in keys]
-        kept = old.join(incoming, match, "left_anti")
-        merged = self._scratch(kept.unionByName(df.select(*old.columns)), DATE_COLUMN)
+        scratch = self._scratch(df, DATE_COLUMN)
         try:
-            self._replace_days_from(name, merged)
+            touched = self.days(scratch)
+            days = [d for d in touched if d is not None]
+            cond = F.col(DATE_COLUMN).isin(days) if days else F.lit(False)
+            if None in touched:
+                cond = cond | F.col(DATE_COLUMN).isNull()
+            old, fresh = self.read(name).where(cond), self.read(scratch)
+            incoming = fresh.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
+            match = [old[k].eqNullSafe(incoming[f"_new_{k}"]) for k in keys]
+            merged = old.join(incoming, match, "left_anti").unionByName(fresh.select(*old.columns))
+            # Spark writes all new days beside the table before it puts any in place, so the table may be read here.
+            columns = self.spark.table(self.qualified(name)).columns
+            with dynamic_partition_overwrite(self.spark):
+                merged.select(*columns).hint("rebalance", DATE_COLUMN).write.insertInto(self.qualified(name), overwrite=True)
         finally:
-            self._drop(merged)
+            self._drop(scratch)
         return self.read(name)

@@ -81,7 +81,7 @@ def unreadable_loads(raw: DataFrame) -> DataFrame:
 
 
 def unreadable_elements(raw: DataFrame) -> DataFrame:
-    """Array elements that are no valid documents, with their text; the models leave them out."""
+    """Array elements that are no valid documents, with their text; the models count them as reviews without an id."""
     elements = review_elements(distinct_loads(raw)).where(~is_document("document"))
     return elements.select("file_name", "loaded_at", "partition_date", "pos", json_text("document", "$").alias("text"))
 

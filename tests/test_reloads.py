@@ -26,11 +26,17 @@ def raw_file(spark, name, day, body, loaded_at=LOADED):
     return spark.createDataFrame([(name, day, body, loaded_at)], RAW_SCHEMA)
 
 
-def test_one_bad_record_leaves_its_file_readable(spark):
-    raw = raw_file(spark, "f", D4, '[{"id":"a"},{"id":"b","id":"b"},{"id":"c","score":7.5},"text"]')
-    assert [r["review_id"] for r in flatten_json_array(raw).orderBy("pos").collect()] == ["a", None, "c", None]
-    assert [r["text"] for r in unreadable_elements(raw).orderBy("pos").collect()] == ['{"id":"b","id":"b"}', "text"]
-    assert {r["review_id"] for r in stage_reviews(raw).collect()} == {"a", "c"}
+@pytest.mark.parametrize("repeated", ['{"id":"b","id":"b"}', '{"no":"id"}'])
+def test_every_element_is_a_review(spark, repeated):
+    """Texts have no id, even one that holds a document, and neither has an object that repeats a key."""
+    raw = raw_file(spark, "f", D4, f'[{{"id":"a"}}, {repeated}, {{"id":"c","score":7.5}}, "{{\\"id\\":\\"z\\"}}", "text"]')
+    assert [r["review_id"] for r in flatten_json_array(raw).orderBy("pos").collect()] == ["a", None, "c", None, None]
+    assert [r["text"] for r in unreadable_elements(raw).orderBy("pos").collect()][-2:] == ['{"id":"z"}', "text"]
+    staged = {(r["review_id"], r["pos"]) for r in stage_reviews(raw).collect()}
+    assert staged == {("a", 0), (None, 1), ("c", 2)}
+    store = common.new_store(spark, "odd_elements")
+    StagingMaintainer(store)(raw, 0)
+    assert {(r["review_id"], r["pos"]) for r in store.read(STAGING).collect()} == staged
 
 
 def test_fields_read_before_the_dedup_give_the_same_aggregate(spark, odd):
