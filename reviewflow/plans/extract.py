@@ -12,6 +12,7 @@ from reviewflow.operators.runs import accepted_windows
 from reviewflow.plans.store import TableStore
 from reviewflow.sources import feed
 from reviewflow.sources.landing import json_arrays, read_landing, write_landing
+from reviewflow.sources.raw import review_elements
 
 RAW = "raw"
 
@@ -28,7 +29,7 @@ def capture_to_landing(pages: DataFrame, runs: DataFrame, store: TableStore, pat
 
     Unreadable pages and records whose date does not parse are written to
     quarantine tables. Returns the landing path, the winning run per day
-    and the per-day state (ids in feed order).
+    and the per-day state (ids in feed order), read back from the landed files.
     """
     path = path or f"{store.location}/landing"
     store.overwrite("quarantine_pages", feed.bad_pages(pages), partition_by=None)
@@ -40,7 +41,18 @@ def capture_to_landing(pages: DataFrame, runs: DataFrame, store: TableStore, pat
     write_landing(json_arrays(records, winners), path)
     windows = accepted_windows(runs).select("capture_id", "requested_at")
     winners = winners.join(windows, "capture_id")
-    return Landed(path, winners, feedcut.landing_state(pages, runs))
+    return Landed(path, winners, landed_state(read_landing(store.spark, path), winners))
+
+
+def landed_state(landed: DataFrame, winners: DataFrame) -> DataFrame:
+    """``partition_date, capture_id, record_count, review_ids`` of each landed day, its ids in the order of its files."""
+    # Wrapping ids in a struct keeps NULL ids, which collect_list would skip.
+    entries = F.sort_array(F.collect_list(F.struct("file_name", "pos", "review_id")))
+    elements = review_elements(landed, keep=("partition_date", "file_name")).groupBy("partition_date")
+    ids = elements.agg(F.transform(entries, lambda e: e["review_id"]).alias("ids"))
+    days = landed.select("partition_date").distinct().join(winners.select("partition_date", "capture_id"), "partition_date")
+    state = days.join(ids, "partition_date", "left").withColumn("review_ids", F.coalesce("ids", F.array().cast("array<string>")))
+    return state.select("partition_date", "capture_id", F.size("review_ids").cast("long").alias("record_count"), "review_ids")
 
 
 def load_landing(store: TableStore, path: str, winners: DataFrame) -> DataFrame:
@@ -57,8 +69,6 @@ def load_landing(store: TableStore, path: str, winners: DataFrame) -> DataFrame:
 
 def landed_day_summary(raw: DataFrame) -> DataFrame:
     """Per raw day: files, elements and every element's id (sorted, NULLs first)."""
-    from reviewflow.sources.raw import review_elements
-
     elements = review_elements(raw, keep=("partition_date", "file_name"))
     # Wrapping ids in a struct keeps NULL ids, which collect_list would skip.
     entries = F.sort_array(F.collect_list(F.struct("review_id")))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewflow.functions.dates import path_date
+from reviewflow.functions.dates import iso_day, path_date
 from reviewflow.plans.store import dynamic_partition_overwrite
 
 # Feed records per landing file: offsets advance by one page of 30 records.
@@ -39,12 +39,14 @@ def write_landing(arrays: DataFrame, path: str) -> None:
 
     One array per file matters: a reader of whole files parses one JSON
     value per file. A day's files are numbered in feed order, since the
-    first copy of a review by file name is the one that counts.
+    first copy of a review by file name is the one that counts. Ranges of
+    days and files keep that order and share a hot day out to several tasks.
     """
     spark = arrays.sparkSession
     with dynamic_partition_overwrite(spark):
         (
-            arrays.repartition("partition_date")
+            arrays.withColumn("partition_date", iso_day(F.col("partition_date")))
+            .repartitionByRange("partition_date", "shard")
             .sortWithinPartitions("partition_date", "shard")
             .drop("shard")
             .write.mode("overwrite")

@@ -6,10 +6,13 @@ The feed pages, reviews and fetch requests below are made up for the tests.
 import datetime as dt
 import json
 
-from reviewflow.jobs import common
+from reviewflow.jobs import common, feed
 from reviewflow.operators import feedcut
 from reviewflow.operators.runs import resolve_run_windows
 from reviewflow.plans import extract
+from reviewflow.sources import landing
+from reviewflow.sources import raw as raw_source
+from tests.helpers import rows_of, same_rows
 
 
 def pages_of(spark, capture_id, days):
@@ -60,3 +63,20 @@ def test_landing_round_trip_includes_empty_days(spark):
         dt.date(2024, 3, 4): (1, ["r1"]),
     }
     assert store.read("quarantine_pages").count() == 1
+
+
+def test_landed_files_hold_what_the_pages_say(spark, odd):
+    pages, runs = common.pages(spark, odd), common.runs(spark, odd)
+    landed = feed.feed_capture_to_landing(spark, odd)
+    ok, why = same_rows(rows_of(landed), rows_of(feedcut.landing_state(pages, runs).select(landed.columns)))
+    assert ok, why
+
+
+def test_files_of_a_hot_day_keep_the_feed_order(spark):
+    """Made-up records of one day, more than one file holds."""
+    day = spark.createDataFrame([("2024-02-14",)], "d string").selectExpr("cast(d as date) AS partition_date")
+    records = spark.range(3000).crossJoin(day).selectExpr("partition_date", "id * 30 AS offset", "0 AS pos", "parse_json(concat('{\"id\":', id, '}')) AS document")
+    path = common.new_store(spark, "hot_day").location + "/landing"
+    landing.write_landing(landing.json_arrays(records, day, records_per_file=900), path)
+    rows = raw_source.review_elements(landing.read_landing(spark, path), keep=("file_name",)).orderBy("file_name", "pos").collect()
+    assert [int(row["review_id"]) for row in rows] == list(range(3000))
