@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -19,6 +20,8 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Blanks as the split pattern counts them. It can't go through hundreds of thousands of them at once.
+LONG_BLANKS = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RULES = ("first", "last", "share")
 
@@ -33,6 +36,17 @@ def encoding_of(ranks: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={}), lengths
 
 
+def encode(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """The tokens of a text. A long row of blanks is one piece of the split pattern, without the last blank if a word follows."""
+    tokens, start = [], 0
+    for blanks in LONG_BLANKS.finditer(text):
+        end = blanks.end() - (blanks.end() < len(text))
+        tokens += encoding.encode_ordinary(text[start : blanks.start()])
+        tokens += encoding._encode_single_piece(text[blanks.start() : end])
+        start = end
+    return tokens + encoding.encode_ordinary(text[start:])
+
+
 def attribute(ends: np.ndarray, borders: np.ndarray, rule: str) -> np.ndarray:
     """Tokens of each part, from the token ends and the part borders, both from 0 on.
 
@@ -54,7 +68,7 @@ def count_tokens(docs: DataFrame, rank_file: str, rule: str = "first") -> DataFr
 
     ``docs`` needs ``doc_id`` and ``parts``, an array of texts that follow one
     another without a gap. The counts add up to ``n_tokens``. Null parts count
-    as empty and get 0; a null array is one without parts.
+    as empty and get 0; a null array is one without parts. Texts of any length are encoded whole.
     """
     if rule not in RULES:
         raise ValueError(f"rule must be one of {', '.join(RULES)}")
@@ -68,7 +82,7 @@ def count_tokens(docs: DataFrame, rank_file: str, rule: str = "first") -> DataFr
         rows = []
         for parts in documents:
             texts = [part or "" for part in parts]
-            tokens = np.array(encoding.encode_ordinary("".join(texts)), np.int64)
+            tokens = np.array(encode(encoding, "".join(texts)), np.int64)
             ends = np.concatenate([[0], np.cumsum(lengths[tokens])])
             borders = np.cumsum([0, *(len(text.encode()) for text in texts)])
             rows.append((len(tokens), attribute(ends, borders, rule)))

@@ -33,3 +33,14 @@ def test_every_token_goes_where_its_characters_lie(spark, rule):
 def test_an_unknown_rule_is_refused(spark):
     with pytest.raises(ValueError):
         token_counts.count_tokens(spark.range(1), token_counts.default_rank_file(), "middle")
+
+
+def test_long_rows_of_blanks_are_counted():
+    with open(token_counts.default_rank_file(), "rb") as file:
+        encoding, lengths = token_counts.encoding_of(file.read())
+    for blank in (" ", "\n", "\u3000", " \n"):
+        for before, after in (("", ""), ("a b ", "c d"), ("x!", "\n"), ("", ".5"), ("one", "")):
+            text = before + blank * 1500 + after
+            assert token_counts.encode(encoding, text) == encoding.encode_ordinary(text)
+        text = "start" + blank * 2_000_000 + "end"
+        assert lengths[token_counts.encode(encoding, text)].sum() == len(text.encode())
