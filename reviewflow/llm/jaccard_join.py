@@ -12,6 +12,7 @@ parts that lie within the greatest distance of a link as seen from every pivot.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from itertools import count
 
@@ -29,6 +30,8 @@ PIVOTS = 4
 # A part holds documents up to this many shingles; each document counts for some more, which bounds their number too.
 PART_SHINGLES = 2_000_000
 DOCUMENT_COST = 500
+# Regions of more documents than that are cut again.
+REGION_DOCUMENTS = 1_000
 COLUMNS_AT_ONCE = 2_048
 ODD = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93), np.uint64(0xC2B2AE3D27D4EB4F))
 
@@ -65,8 +68,8 @@ def size_classes(percent: int) -> np.ndarray:
 def segment_keys(shingles: np.ndarray, classes: np.ndarray, percent: int, seed: int) -> np.ndarray:
     """A key for each segment of a set; linked sets have one in common unless they are equal.
 
-    Linked sets of a class differ in ``differing`` shingles at most. Some spare segments make up for
-    empty ones, which are left out; a set with more empty segments than that keeps them.
+    Linked sets of a class differ in ``differing`` shingles at most. Some spare segments make up for those
+    with one shingle or none, which tell little and are left out; a set with too many of them keeps all.
     """
     keys = [np.empty(0, np.uint64)]
     own = int(np.searchsorted(classes, len(shingles), side="right")) - 1
@@ -77,14 +80,15 @@ def segment_keys(shingles: np.ndarray, classes: np.ndarray, percent: int, seed:
         differing = 2 * (100 - percent) * (int(classes[chosen + 1]) - 1) // (100 + percent)
         if not differing or not len(shingles):
             continue
-        spare = 3 + differing // 20
+        spare = 4 + differing // 8
         segments = differing + 1 + spare
         place = mixed % np.uint64(segments)
         order = np.argsort(place)
         filled, first = np.unique(place[order], return_index=True)
         sums = np.zeros(segments, np.uint64)
         sums[filled.astype(np.int64)] = np.add.reduceat(scramble(mixed[order], 7), first)
-        kept = filled.astype(np.int64) if segments - len(filled) <= spare else np.arange(segments)
+        telling = filled[np.diff(np.append(first, len(order))) > 1].astype(np.int64)
+        kept = telling if segments - len(telling) <= spare else np.arange(segments)
         keys.append(scramble(sums[kept] + scramble(kept.astype(np.uint64), chosen + 1)))
     return np.concatenate(keys)
 
@@ -108,12 +112,6 @@ def neighbourhoods(keyed: DataFrame) -> DataFrame:
     return connected_components(links).withColumnRenamed("root", "region")
 
 
-def pairs_inside(regions: DataFrame) -> float:
-    """How many pairs the regions hold together."""
-    sizes = regions.groupBy("region").agg(F.count(F.lit(1)).cast("double").alias("size"))
-    return sizes.agg(F.sum(F.col("size") * F.col("size"))).first()[0] or 0.0
-
-
 def distances(shingles: np.ndarray, others: list[np.ndarray]) -> list[float]:
     shared = [np.isin(other, shingles, assume_unique=True).sum() for other in others]
     return [1 - both / (len(shingles) + len(other) - both) for both, other in zip(shared, others)]
@@ -201,8 +199,8 @@ def regions_of(described: DataFrame, docs: DataFrame, shingle_words: int, percen
     """``(region, node, shingles)`` of all documents that may be linked with another one of their region.
 
     Unrelated documents may share a segment by chance, when a common passage alone fills it. They do so anew each time
-    that shingles are dealt to other segments; linked documents always share one. So regions are cut until that
-    no longer halves the pairs inside them.
+    that shingles are dealt to other segments; linked documents always share one. So large regions are cut
+    anew until they are small or that no longer halves the pairs inside them.
     """
 
     @F.arrow_udf("array<bigint>")
@@ -218,14 +216,15 @@ def regions_of(described: DataFrame, docs: DataFrame, shingle_words: int, percen
     neighbourhoods(described.select(F.lit(0).alias("region"), "node", "keys")).write.parquet(folder)
     regions = docs.sparkSession.read.parquet(folder)
     sets = docs.join(regions, "node").select("node", shingled("body").alias("shingles")).checkpoint()
-    before = pairs_inside(regions)
+    before = math.inf
     for seed in count(1):
-        keyed = sets.join(regions, "node").select("region", "node", dealt(seed)("shingles").alias("keys"))
-        regions = neighbourhoods(keyed)
-        now = pairs_inside(regions)
-        if 2 * now >= before:
+        sizes = regions.groupBy("region").agg(F.count(F.lit(1)).cast("double").alias("size")).where(F.col("size") > REGION_DOCUMENTS)
+        pairs = sizes.agg(F.sum(F.col("size") * F.col("size"))).first()[0] or 0
+        if not pairs or 2 * pairs >= before:
             return sets.join(regions, "node")
-        before = now
+        before, large = pairs, sizes.select("region")
+        keyed = sets.join(regions.join(large, "region", "left_semi"), "node").select("region", "node", dealt(seed)("shingles").alias("keys"))
+        regions = regions.join(large, "region", "left_anti").unionByName(neighbourhoods(keyed)).checkpoint()
 
 
 def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:

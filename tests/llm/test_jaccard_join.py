@@ -40,6 +40,7 @@ def made_up_families(families, copies, seed):
 @pytest.mark.parametrize("part", [2_000_000, 15_000])
 def test_groups_equal_those_of_all_pairs(spark, monkeypatch, part):
     monkeypatch.setattr(jaccard_join, "PART_SHINGLES", part)
+    monkeypatch.setattr(jaccard_join, "REGION_DOCUMENTS", part // 1_500)
     for rows, width, percent in ((made_up_families(30, 12, 1), 4, 85), (made_up_families(2, 150, 2), 2, 70)):
         found = jaccard_join.similar_groups(spark.createDataFrame(rows, SCHEMA), width, percent)
         assert sorted(map(tuple, found.collect())) == groups_by_definition(rows, width, percent)
