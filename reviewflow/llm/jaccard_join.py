@@ -69,7 +69,8 @@ def segment_keys(shingles: np.ndarray, classes: np.ndarray, percent: int, seed:
     """A key for each segment of a set; linked sets have one in common unless they are equal.
 
     Linked sets of a class differ in ``differing`` shingles at most. Some spare segments make up for those
-    with one shingle or none, which tell little and are left out; a set with too many of them keeps all.
+    with one shingle or none, which tell little and are left out; a set with too many of them leaves out
+    the empty ones alone, if those aren't too many either.
     """
     keys = [np.empty(0, np.uint64)]
     own = int(np.searchsorted(classes, len(shingles), side="right")) - 1
@@ -80,15 +81,15 @@ def segment_keys(shingles: np.ndarray, classes: np.ndarray, percent: int, seed:
         differing = 2 * (100 - percent) * (int(classes[chosen + 1]) - 1) // (100 + percent)
         if not differing or not len(shingles):
             continue
-        spare = 4 + differing // 8
+        spare = 4 + differing // 5
         segments = differing + 1 + spare
         place = mixed % np.uint64(segments)
         order = np.argsort(place)
-        filled, first = np.unique(place[order], return_index=True)
+        filled, first = np.unique(place[order].astype(np.int64), return_index=True)
         sums = np.zeros(segments, np.uint64)
-        sums[filled.astype(np.int64)] = np.add.reduceat(scramble(mixed[order], 7), first)
-        telling = filled[np.diff(np.append(first, len(order))) > 1].astype(np.int64)
-        kept = telling if segments - len(telling) <= spare else np.arange(segments)
+        sums[filled] = np.add.reduceat(scramble(mixed[order], 7), first)
+        choices = (filled[np.diff(np.append(first, len(order))) > 1], filled, np.arange(segments))
+        kept = next(chosen for chosen in choices if segments - len(chosen) <= spare)
         keys.append(scramble(sums[kept] + scramble(kept.astype(np.uint64), chosen + 1)))
     return np.concatenate(keys)
 
