@@ -47,7 +47,8 @@ def test_deleted_accounts_lose_their_personal_fields_everywhere(spark):
     store = common.new_store(spark, "erasure_test")
     users = {r["review_id"]: r for r in erasure.erase_accounts(store, raw).collect()}
     assert {k: (r["first_name"], r["email"], r["erased"]) for k, r in users.items()} == {
-        "a": (None, None, True), "b": ("Ann", "ann@example.com", False), "c": (None, None, True), "d": (None, None, False)
+        "a": (None, None, True), "b": ("Ann", "ann@example.com", False), "c": (None, None, True), "d": (None, None, False),
+        None: (None, None, False),  # the text, a review without any field
     }
     assert store.read("unreadable_loads").count() == 1 and store.read("unreadable_documents").count() == 1
     body = store.read(erasure.RAW).where("file_name = 'f'").first()["json_extract"]
