@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewflow.jobs import common
-from reviewflow.operators import audience, entities, history, quality, reports, same_venues
+from reviewflow.operators import audience, entities, fair_scores, history, quality, reports, same_venues
 from reviewflow.operators.staging import replay_daily, stage_reviews, with_review_json
 from reviewflow.plans.builds import REVIEWS, STAGING, TYPED, USERS, VENUES
 from reviewflow.plans.erasure import erase_accounts
@@ -107,6 +107,11 @@ def venue_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return audience.venue_scorecard(common.raw(spark, folder))
 
 
+def fair_venue_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every venue's score, corrected for how harsh or generous its reviewers are."""
+    return fair_scores.fair_venue_scores(fair_scores.scored_pairs(common.raw(spark, folder)))
+
+
 def reviewer_retention_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """How many of the users who first reviewed in a month review again in later months."""
     return audience.reviewer_retention_by_month(common.raw(spark, folder))

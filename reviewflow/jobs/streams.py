@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewflow.jobs import common
-from reviewflow.streaming import feed_stream, raw_stream
+from reviewflow.session import new_run_folder
+from reviewflow.streaming import feed_stream, latest_reviews, raw_stream
 from reviewflow.streaming.sources import table_stream
 
 
@@ -19,6 +20,14 @@ def stream_feed_pages(spark: SparkSession, folder: str, max_files_per_trigger: i
     return feed_stream.read_page_records(spark, f"{store.location}/out")
 
 
+def stream_latest_reviews(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Consume the pages of both hosts as streams; the latest delivered version of every review."""
+    output = new_run_folder(spark, "latest_reviews")
+    pages = {name: table_stream(spark, folder, name, max_files_per_trigger) for name in ("feed_pages", "relayed_pages")}
+    latest_reviews.start_latest_stream(pages, f"{output}/out", f"{output}/checkpoint").awaitTermination()
+    return latest_reviews.read_latest(spark, f"{output}/out")
+
+
 def stream_raw_files_to_staging(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Consume raw file loads as a stream, keeping staging equal to a full build."""
     store = common.new_store(spark, "raw_stream")

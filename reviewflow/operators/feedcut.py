@@ -12,13 +12,13 @@ and a record is kept when it lies in the window before that point.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewflow.functions.dates import day_sequence
 from reviewflow.functions.json import parse_array
 from reviewflow.operators.runs import accepted_windows, landing_winners, resolve_run_windows, superseded_runs
-from reviewflow.sources.feed import distinct_pages, page_records
+from reviewflow.sources.feed import distinct_pages, newest_day, page_records
 
 FEED_POSITION = ("offset", "pos")
 PAGE_RECORDS = 30
@@ -150,24 +150,58 @@ def feed_repeated_reviews(pages: DataFrame) -> DataFrame:
     )
 
 
-def feed_page_gaps(pages: DataFrame, step: int = PAGE_RECORDS) -> DataFrame:
-    """Pages lost inside each run's paging: one row per missing offset below the run's highest stored one.
+def gaps_between(stored: DataFrame, step: int = PAGE_RECORDS) -> DataFrame:
+    """Where pages are missing in each run: the page ``before`` (NULL at a run's start), the page ``after``, and the missing offsets from ``first`` to ``last``.
 
-    Each stored page is compared with the one before it. A long run is cut into
-    slices of offsets, and a slice starts from the last page of the slice before.
+    ``stored`` has distinct rows of ``capture_id`` and ``page``, a struct that begins with
+    the page's offset. A long run is cut into slices of offsets, and a slice starts
+    from the last page of the slice before.
     """
-    slice_of = F.floor(F.col("offset") / (step * PAGES_PER_SLICE)).alias("slice")
-    stored = pages.select("capture_id", "offset", slice_of).distinct()
+    stored = stored.withColumn("slice", F.floor(F.col("page.offset") / (step * PAGES_PER_SLICE)))
     before_slice = Window.partitionBy("capture_id").orderBy("slice")
-    earlier = stored.groupBy("capture_id", "slice").agg(F.max("offset").alias("last"))
+    earlier = stored.groupBy("capture_id", "slice").agg(F.max("page").alias("last"))
     earlier = earlier.select("capture_id", "slice", F.lag("last").over(before_slice).alias("earlier"))
-    before_page = F.lag("offset").over(Window.partitionBy("capture_id", "slice").orderBy("offset"))
+    before_page = F.lag("page").over(Window.partitionBy("capture_id", "slice").orderBy("page"))
     followed = stored.withColumn("inside", before_page).join(earlier, ["capture_id", "slice"])
-    followed = followed.withColumn("stored_before", F.coalesce("inside", "earlier"))
-    first = F.coalesce(F.floor(F.col("stored_before") / step) + 1, F.lit(0)) * step
-    last = (F.ceil(F.col("offset") / step) - 1) * step
-    gaps = followed.select("capture_id", "stored_before", F.col("offset").alias("stored_after"), first.alias("first"), last.alias("last"))
+    followed = followed.withColumn("before", F.coalesce("inside", "earlier"))
+    first = F.coalesce(F.floor(F.col("before.offset") / step) + 1, F.lit(0)) * step
+    last = (F.ceil(F.col("page.offset") / step) - 1) * step
+    return followed.select("capture_id", "before", F.col("page").alias("after"), first.alias("first"), last.alias("last")).where("first <= last")
+
+
+def missing_pages(step: int = PAGE_RECORDS) -> Column:
+    """How many pages a row of ``gaps_between`` lacks."""
+    return ((F.col("last") - F.col("first")) / step + 1).cast("bigint")
+
+
+def feed_page_gaps(pages: DataFrame, step: int = PAGE_RECORDS) -> DataFrame:
+    """Pages lost inside each run's paging: one row per missing offset below the run's highest stored one."""
+    gaps = gaps_between(pages.select("capture_id", F.struct("offset").alias("page")).distinct(), step)
     lost = F.explode(F.sequence("first", "last", F.lit(step).cast("bigint"))).alias("offset")
-    return gaps.where("first <= last").select(
-        "capture_id", lost, "stored_before", "stored_after", ((F.col("last") - F.col("first")) / step + 1).cast("bigint").alias("gap_pages")
+    return gaps.select(
+        "capture_id", lost, F.col("before.offset").alias("stored_before"), F.col("after.offset").alias("stored_after"), missing_pages(step).alias("gap_pages")
+    )
+
+
+def lost_page_backfills(pages: DataFrame) -> DataFrame:
+    """The date windows that backfill runs must fetch again, because pages with reviews of those days were lost.
+
+    A page without a readable review date counts as lost. What a gap lacks lies between the days
+    of the pages around it; where a run's first pages are lost, between the day it was fetched and the
+    first page left. Gaps whose days overlap or touch give one window, so no two runs fetch a day twice.
+    """
+    page = F.struct("offset", newest_day(parse_array("body")).alias("day"), F.to_date("fetched_at").alias("fetched"))
+    dated = pages.select("capture_id", page.alias("page")).where("page.day is not null").distinct()
+    newer = F.coalesce("before.day", "after.fetched")
+    gaps = gaps_between(dated).select(
+        "capture_id", F.least(newer, "after.day").alias("start"), F.greatest(newer, "after.day").alias("end"), missing_pages().alias("lost")
+    )
+    # One row per day from here on, however many gaps begin on it.
+    spans = gaps.groupBy("start").agg(F.max("end").alias("end"))
+    by_day = Window.orderBy("start")
+    reached = F.max("end").over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.when(reached.isNull() | (F.col("start") > F.date_add(reached, 1)), F.col("start"))
+    windows = spans.withColumn("begins", begins).select("start", F.last("begins", ignorenulls=True).over(by_day).alias("backfill_start"))
+    return gaps.join(windows, "start").groupBy("backfill_start").agg(
+        F.max("end").alias("backfill_end"), F.sum("lost").alias("lost_pages"), F.count_distinct("capture_id").alias("runs")
     )
