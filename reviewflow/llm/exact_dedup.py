@@ -1,90 +1,94 @@
 """Exact copies of texts, found with an extendible-hash index kept in shared files.
 
 A text's 64-bit hash is its key, and a bucket holds the keys that share their
-leading bits. A bucket with too many entries is split by one more bit, which
-doubles the directory, until every bucket fits. The directory is an array of
-``2 ** DIRECTORY_BITS`` bucket depths at most, whatever the number of documents.
+leading bits. A bucket with too many keys is split by one more bit, which may
+double the directory, until every bucket fits. Texts are then placed in their
+buckets, where equal keys are told apart by the bytes of their texts.
 """
 
 from __future__ import annotations
 
+import math
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewflow.session import new_run_folder
 
-DIRECTORY_BITS = 14
-BUCKET_ENTRIES = 20_000
+BUCKET_KEYS = 20_000
+# A directory of 2 ** 20 slots takes some 16 MB in every task. Of more texts than fill it, its buckets hold more each.
+LARGEST_DIRECTORY = 20
+# By how many bits a directory is larger at first than equally full buckets need.
+SPARE_BITS = 4
 
 
 def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
-def text_entries(docs: DataFrame) -> DataFrame:
-    """One index entry per distinct text: its key, digest, largest doc_id and number of copies.
+def leading_bits(key: str, bits: int) -> Column:
+    return F.shiftrightunsigned(key, 64 - bits)
 
-    Grouping by key and text compares the bytes of texts whose keys collide.
-    Copies are first combined where they are read, so that a text with any
-    share of the rows crosses the network once per task.
-    """
-    keyed = docs.select("doc_id", whole_text().alias("body"))
-    return (
-        keyed.groupBy(F.xxhash64("body").alias("key"), "body")
-        .agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-        .select("key", F.sha2("body", 256).alias("text_sha256"), "keep_id", "group_size")
-    )
 
+class Directory(NamedTuple):
+    """``depths`` has a row ``(slot, depth)`` for each value of the first ``bits`` bits that a key has: by how many of them its bucket is split."""
 
-def directory_slot(key: Column) -> Column:
-    """The first ``DIRECTORY_BITS`` bits of a key as a number."""
-    return F.shiftrightunsigned(key, 64 - DIRECTORY_BITS)
+    depths: DataFrame
+    bits: int
 
+    def with_bucket(self, rows: DataFrame) -> DataFrame:
+        """Add ``bucket``, the first slot of the bucket that the row's ``key`` belongs to; a key of an unknown slot is in none of the texts."""
+        below = F.lit(self.bits) - F.col("depth")
+        bucket = F.call_function("shiftleft", F.call_function("shiftrightunsigned", F.col("slot"), below), below)
+        placed = rows.withColumn("slot", leading_bits("key", self.bits)).join(F.broadcast(self.depths), "slot")
+        return placed.withColumn("bucket", bucket).drop("slot", "depth")
 
-def bucket_directory(entries: DataFrame, bucket_entries: int = BUCKET_ENTRIES) -> DataFrame:
-    """``(slot, depth)``: by how many leading bits of the key each slot of the directory is split.
 
-    A slot stands for ``DIRECTORY_BITS`` leading bits. Its bucket takes the
-    first depth at which the bucket is no longer overfull; buckets that are
-    overfull at the last depth stay long.
-    """
-    slots = entries.groupBy(directory_slot(F.col("key")).alias("slot")).agg(F.count(F.lit(1)).alias("held"))
-    depths = slots.select("slot", "held", F.explode(F.sequence(F.lit(0), F.lit(DIRECTORY_BITS))).alias("depth"))
-    prefix = F.call_function("shiftrightunsigned", F.col("slot"), F.lit(DIRECTORY_BITS) - F.col("depth")).alias("prefix")
+def grow_directory(keys: DataFrame, bucket_keys: int = BUCKET_KEYS) -> Directory:
+    """Split buckets until none holds more than ``bucket_keys`` distinct values of ``key``."""
+    finest = keys.select("key").distinct().groupBy(leading_bits("key", LARGEST_DIRECTORY).alias("slot")).agg(F.count(F.lit(1)).alias("held")).checkpoint()
+    total = finest.agg(F.sum("held")).first()[0] or 1
+    bucket_keys = max(bucket_keys, total >> (LARGEST_DIRECTORY - SPARE_BITS))
+    bits = min(LARGEST_DIRECTORY, SPARE_BITS + math.ceil(math.log2(max(1, total / bucket_keys))))
+
+    def held_by_slots() -> DataFrame:
+        return finest.groupBy(F.shiftright("slot", LARGEST_DIRECTORY - bits).alias("slot")).agg(F.sum("held").alias("held"))
+
+    while bits < LARGEST_DIRECTORY and (held_by_slots().agg(F.max("held")).first()[0] or 0) > bucket_keys:
+        bits += 1
+    slots = held_by_slots()
+    depths = slots.select("slot", "held", F.explode(F.sequence(F.lit(0), F.lit(bits))).alias("depth"))
+    prefix = F.call_function("shiftrightunsigned", F.col("slot"), F.lit(bits) - F.col("depth")).alias("prefix")
     fitting = depths.groupBy("depth", prefix).agg(F.sum("held").alias("held"), F.collect_list("slot").alias("slots"))
-    return (
-        fitting.where((F.col("held") <= bucket_entries) | (F.col("depth") == DIRECTORY_BITS))
+    shallowest = (
+        fitting.where((F.col("held") <= bucket_keys) | (F.col("depth") == bits))
         .select(F.explode("slots").alias("slot"), "depth")
         .groupBy("slot")
         .agg(F.min("depth").alias("depth"))
     )
+    return Directory(shallowest.checkpoint(), bits)
 
 
-def with_bucket(rows: DataFrame, directory: DataFrame) -> DataFrame:
-    """Add ``bucket``, the first key slot of the row's bucket. The directory is bounded, so every task gets it."""
-    slot = directory_slot(F.col("key"))
-    below = F.lit(DIRECTORY_BITS) - F.col("depth")
-    bucket = F.call_function("shiftleft", F.call_function("shiftrightunsigned", F.col("slot"), below), below)
-    return (
-        rows.withColumn("slot", slot)
-        .join(F.broadcast(directory), "slot", "left")
-        .withColumn("bucket", F.coalesce(bucket, F.lit(0)))
-        .drop("slot", "depth")
-    )
-
-
-def build_index(docs: DataFrame, folder: str) -> DataFrame:
-    """Write the index of ``docs`` below ``folder`` and return it as read back.
+def build_index(docs: DataFrame, folder: str) -> tuple[DataFrame, Directory]:
+    """Write the index of ``docs`` below ``folder``: one entry per distinct text with its largest doc_id and number of copies.
 
-    Each file belongs to the task that owns a range of buckets, and is sorted
+    Inside a bucket, texts are grouped by key and then by their bytes, so texts whose keys collide stay apart.
+    Copies are first combined where they are read, so that a text with any share of the rows crosses
+    the network once per task. Each file belongs to the task that owns a range of buckets, and is sorted
     by bucket and key: entries whose keys collide follow one another.
     """
-    spark = docs.sparkSession
-    entries = text_entries(docs).checkpoint()
-    directory = bucket_directory(entries).checkpoint()
-    owned = with_bucket(entries, directory).repartitionByRange("bucket", "key").sortWithinPartitions("bucket", "key")
-    owned.write.parquet(f"{folder}/entries")
-    return spark.read.parquet(f"{folder}/entries")
+    keyed = docs.select("doc_id", F.xxhash64(whole_text()).alias("key"), whole_text().alias("body"))
+    directory = grow_directory(keyed)
+    entries = (
+        directory.with_bucket(keyed)
+        .groupBy("bucket", "key", "body")
+        .agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+        .select("bucket", "key", F.sha2("body", 256).alias("text_sha256"), "keep_id", "group_size")
+        .checkpoint()
+    )
+    entries.repartitionByRange("bucket", "key").sortWithinPartitions("bucket", "key").write.parquet(f"{folder}/entries")
+    return docs.sparkSession.read.parquet(f"{folder}/entries"), directory
 
 
 def copy_groups(docs: DataFrame) -> DataFrame:
@@ -95,9 +99,9 @@ def copy_groups(docs: DataFrame) -> DataFrame:
     ``group_size`` and share their verdict; a null doc_id stays only where
     all ids of its text are null. ``docs`` may have any other columns.
     """
-    index = build_index(docs, new_run_folder(docs.sparkSession, "text-index"))
+    index, directory = build_index(docs, new_run_folder(docs.sparkSession, "text-index"))
     keyed = docs.select("doc_id", F.xxhash64(whole_text()).alias("key"), F.sha2(whole_text(), 256).alias("text_sha256"))
-    return keyed.join(index, ["key", "text_sha256"]).select(
+    return directory.with_bucket(keyed).join(index, ["bucket", "key", "text_sha256"]).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )
 
@@ -108,7 +112,7 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     Rows are matched by doc_id and text, which spreads them evenly however
     many copies a text has. Of rows that repeat both, one stays.
     """
-    index = build_index(docs, new_run_folder(docs.sparkSession, "text-index"))
+    index, _ = build_index(docs, new_run_folder(docs.sparkSession, "text-index"))
     named = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("id")
     rows = docs.select(F.struct("*").alias("doc"), named, F.sha2(whole_text(), 256).alias("text_sha256"))
     staying = index.select(F.coalesce(F.col("keep_id").cast("string"), F.lit("")).alias("id"), "text_sha256")

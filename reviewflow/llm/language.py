@@ -13,7 +13,7 @@ from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewflow.llm.running import hash_position
@@ -21,9 +21,8 @@ from reviewflow.llm.running import hash_position
 UNDECIDED = "und"
 WORD = re.compile(r"[^\W\d_]+")
 NGRAM_LENGTHS = (4, 3, 2, 1)
-# Bounds of the model: documents read per language, and its most frequent words kept.
+# The model is bounded by the documents it learns from, per language.
 SAMPLE_DOCUMENTS = 1_000
-VOCABULARY = 20_000
 HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -106,11 +105,11 @@ def log_frequencies(places: np.ndarray, langs: np.ndarray, times: np.ndarray, la
     return np.log(table / table.sum(axis=0))
 
 
-def train(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, vocabulary: int = VOCABULARY) -> LanguageModel:
+def train(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> LanguageModel:
     """Learn from the labelled rows of ``docs`` (``doc_id``, ``text``, ``lang``); null labels are left out.
 
     Reads about ``sample_documents`` per language, chosen by a hash of the id
-    where they lie, and keeps the ``vocabulary`` most frequent words of each.
+    where they lie, and keeps all their words.
     """
     labelled = docs.where("lang is not null").select("doc_id", "text", "lang")
     held = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}  # one row per language
@@ -119,9 +118,7 @@ def train(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, vocabulary:
     shares = F.create_map(*[F.lit(part) for lang, count in held.items() for part in (lang, sample_documents / count)])
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1))
     counts = labelled.where(hash_position("doc_id") < shares[F.col("lang")]).select("lang", F.explode(words).alias("word")).groupBy("lang", "word").count()
-    by_count = Window.partitionBy("lang").orderBy(F.col("count").desc(), "word")
-    kept = counts.withColumn("place", F.row_number().over(by_count)).where(F.col("place") <= vocabulary)
-    return LanguageModel([(r["lang"], r["word"], r["count"]) for r in kept.select("lang", "word", "count").collect()])
+    return LanguageModel([(r["lang"], r["word"], r["count"]) for r in counts.orderBy("lang", "word").collect()])
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -1,5 +1,8 @@
 import hashlib
 
+import pytest
+from pyspark.sql import functions as F
+
 from reviewflow.llm import exact_dedup
 
 from .rows import SCHEMA, odd_documents
@@ -23,12 +26,13 @@ def test_one_row_for_each_text_stays(spark):
     assert (2, docs.where("doc_id = 2").first()["text"]) in kept
 
 
-def test_overfull_buckets_are_split(spark):
-    entries = exact_dedup.text_entries(spark.range(5_000).selectExpr("id AS doc_id", "concat('text ', id) AS text"))
-    directory = exact_dedup.bucket_directory(entries, bucket_entries=100)
-    sizes = exact_dedup.with_bucket(entries, directory).groupBy("bucket").count()
-    assert sizes.count() >= 50
-    assert sizes.agg({"count": "max"}).first()[0] <= 100
+@pytest.mark.parametrize("room", [100, 3, 10_000])
+def test_overfull_buckets_are_split(spark, room):
+    keys = spark.range(5_000).select(F.xxhash64("id").alias("key"))
+    directory = exact_dedup.grow_directory(keys.union(keys), bucket_keys=room)
+    sizes = [row["count"] for row in directory.with_bucket(keys).groupBy("bucket").count().collect()]
+    assert max(sizes) <= room and sum(sizes) == 5_000
+    assert len(sizes) == 1 if room > 5_000 else directory.bits > 5
 
 
 def test_texts_that_differ_only_in_blanks_or_case_are_kept_apart(spark):
