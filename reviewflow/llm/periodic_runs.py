@@ -169,7 +169,7 @@ def find_runs(words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 def mark_runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
     """Per text the number of runs; all runs as ``start, length, period`` within their text; the texts without repeats."""
     split = [text.split() for text in texts]  # at ASCII blanks alone
-    sizes = np.array([len(words) for words in split])
+    sizes = np.array([len(words) for words in split], np.int64)  # whole numbers without any text too
     starts = np.cumsum(sizes) - sizes
     flat = np.fromiter(chain.from_iterable(split), object, int(sizes.sum()))
     start, end, period = find_runs(pd.factorize(flat)[0].astype(np.int64), sizes)

@@ -69,6 +69,8 @@ def test_every_row_gets_its_runs(spark):
     assert len(rows) == docs.count()
     assert all(row["runs"] == [] for row in rows)
     assert periodic_runs.collapse_runs(docs.limit(0)).collect() == []
+    long = spark.createDataFrame([(1, "x" * periodic_runs.BYTES_AT_ONCE, None, None)], SCHEMA)  # no text is left after it
+    assert [row["runs"] for row in periodic_runs.collapse_runs(long).collect()] == [[]]
     repeated = spark.createDataFrame([(1, "so  it goes " * 5, None, None)], SCHEMA)
     row = periodic_runs.collapse_runs(repeated).first()
     assert [tuple(run) for run in row["runs"]] == [(0, 15, 3)]
