@@ -3,12 +3,13 @@
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 
-from reviewflow.jobs import common, feed, marts, models
+from reviewflow.jobs import common, feed, marts, models, streams
 from reviewflow.operators.staging import with_review_json
 from reviewflow.streaming import feed_stream, raw_stream
 from reviewflow.streaming.sources import table_stream
-from tests.helpers import rows_of, same_rows
+from tests.helpers import TABLES, rows_of, same_rows
 
 
 def split_table(source_folder: str, name: str, parts: int, reverse: bool) -> list[tuple[str, object]]:
@@ -35,6 +36,15 @@ def test_feed_stream_survives_restart(spark, odd):
     assert ok, why
 
 
+@pytest.mark.parametrize("job", [streams.stream_feed_pages])
+def test_tables_of_several_files_in_a_folder_are_streamed_whole(spark, sf001, job):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in TABLES:
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    ok, why = same_rows(rows_of(job(spark, folder)), rows_of(job(spark, sf001)))
+    assert ok, why
+
+
 def test_raw_stream_keeps_staging_and_mart_equal_to_full_build(spark, odd):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     pieces = split_table(odd, "review_files", 4, reverse=True)
