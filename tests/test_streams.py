@@ -36,7 +36,7 @@ def test_feed_stream_survives_restart(spark, odd):
     assert ok, why
 
 
-@pytest.mark.parametrize("job", [streams.stream_feed_pages, streams.stream_latest_reviews, streams.stream_raw_files_to_staging])
+@pytest.mark.parametrize("job", [streams.stream_feed_pages, streams.stream_latest_reviews, streams.stream_raw_files_to_staging, streams.stream_raw_to_mart])
 def test_tables_of_several_files_in_a_folder_are_streamed_whole(spark, sf001, job):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for name in TABLES:
