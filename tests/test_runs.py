@@ -12,6 +12,7 @@ from reviewflow.operators.runs import accepted_windows
 from reviewflow.plans import runs
 from reviewflow.plans.builds import MODEL_TABLES
 from reviewflow.plans.store import window_days
+from reviewflow.sources.feed import page_records
 from reviewflow.sources.landing import json_arrays, read_landing, write_landing
 from tests.helpers import rows_of, same_rows
 
@@ -38,6 +39,28 @@ def test_each_run_alone_does_all_its_steps(spark, sf001):
         assert store.exists(runs.EXTRACT) == passed
 
 
+def test_all_runs_at_once_leave_what_runs_one_by_one_leave(spark, sf001):
+    """Each run is followed by one of the same days that lost its first page and, made up for the test, all ids: its checks fail."""
+    pages, requests, lookup = common.pages(spark, sf001), common.runs(spark, sf001), common.lookup(spark, sf001)
+    shifted = F.col("capture_id") + 10**9
+    pages = pages.union(pages.where("offset > 0").withColumns({"capture_id": shifted, "body": F.replace("body", F.lit('"id"'), F.lit('"was_id"'))}))
+    requests = requests.union(requests.withColumn("capture_id", shifted).withColumn("requested_at", F.expr("requested_at + interval 2 hours")))
+    whole, steps = common.new_store(spark, "at_once"), common.new_store(spark, "one_by_one")
+    runs.run_history(whole, pages, requests, lookup)
+    for run in accepted_windows(requests).orderBy("requested_at", "capture_id").collect():
+        runs.run_once(steps, page_records(pages), lookup, run, f"{steps.location}/landing")
+    for name in (*MODEL_TABLES, runs.RAW, runs.EXTRACT):
+        assert whole.exists(name) == steps.exists(name), name
+        if steps.exists(name):
+            columns = [c for c in steps.read(name).columns if c not in ("file_name", "document")]
+            ok, why = same_rows(rows_of(whole.read(name).select(columns)), rows_of(steps.read(name).select(columns)))
+            assert ok, (name, why)
+    expected = runs.isolated_run_marts(pages, requests, lookup)
+    alone = whole.read(runs.of_runs(runs.MART))
+    ok, why = same_rows(rows_of(alone.select(*expected.columns)), rows_of(expected))
+    assert ok, why
+
+
 def test_a_day_lands_in_feed_order_and_an_empty_one_as_an_empty_array(spark):
     full, empty = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
     records = spark.range(40).select(
