@@ -15,7 +15,7 @@ from reviewflow.functions.json import json_number, json_text, json_wall_time
 from reviewflow.operators.entities import VENUE_FIELDS, mart_inputs
 from reviewflow.operators.mart import MART_KEYS, join_state_regions
 from reviewflow.operators.staging import COPY_ORDER, dedupe_earliest, stage_fields
-from reviewflow.sources.raw import LOAD_KEY, distinct_loads, review_elements
+from reviewflow.sources.raw import LOAD_KEY, review_elements
 
 FOREVER = "9999-12-31"
 MART_INPUTS = ("country_raw", "state_code", "city_name", "price_level", "user_type", "review_score")
@@ -32,6 +32,25 @@ def load_spans(raw: DataFrame) -> DataFrame:
     return spans.select(*LOAD_KEY, F.col("loaded_at").cast("date").alias("since"), until.alias("until")).where("since < until")
 
 
+def counted_spans(copies: DataFrame) -> DataFrame:
+    """The nights over which each copy is the one that counts for its review on its day: the first by file name, then position.
+
+    A review has a row for each such span, however many nights it lasts.
+    """
+    order = (F.col("file_name").asc(), F.col("pos").asc())
+    copies = dedupe_earliest(copies, ("partition_date", "review_id", "since", "until"), order)
+    held = F.sort_array(F.collect_list(F.struct("file_name", "pos", "since", "until", "review_score")))
+    reviews = copies.groupBy("partition_date", "review_id").agg(held.alias("copies"))
+    turns = F.array_sort(F.array_distinct(F.concat("copies.since", "copies.until")))
+
+    def span(since: Column, place: Column) -> Column:
+        known = F.filter("copies", lambda c: (c["since"] <= since) & (since < c["until"]))
+        return F.struct(since.alias("since"), F.get("turns", place + 1).alias("until"), F.get(known, F.lit(0)).alias("copy"))
+
+    spans = reviews.withColumn("turns", turns).select("partition_date", F.explode(F.transform("turns", span)).alias("span"))
+    return spans.where("span.copy is not null").select("partition_date", "span.since", "span.until", "span.copy.review_score")
+
+
 def day_reloads(raw: DataFrame) -> DataFrame:
     """Per night and day reloaded that night: the day's reviews and total score as known then, and the change since.
 
@@ -39,13 +58,14 @@ def day_reloads(raw: DataFrame) -> DataFrame:
     reloaded the day, and is NULL on its first.
     """
     nights = raw.where("partition_date is not null").select(F.col("loaded_at").cast("date").alias("loaded_on"), "partition_date").distinct()
-    fields = review_elements(distinct_loads(raw)).select(
+    fields = review_elements(raw.where("partition_date is not null")).select(
         *LOAD_KEY, "partition_date", "pos", "review_id", json_number("document", "$.score").alias("review_score")
     )
-    known = fields.join(load_spans(raw), list(LOAD_KEY)).join(nights, "partition_date").where("since <= loaded_on and loaded_on < until")
-    reviews = dedupe_earliest(known, ("loaded_on", "partition_date", "review_id"), (F.col("file_name").asc(), F.col("pos").asc()))
-    totals = reviews.groupBy("loaded_on", "partition_date").agg(
-        F.count(F.lit(1)).alias("review_count"), F.sum("review_score").alias("review_score_total")
+    spans = counted_spans(fields.join(load_spans(raw), list(LOAD_KEY))).groupBy("partition_date", "since", "until").agg(
+        F.count(F.lit(1)).alias("reviews"), F.sum("review_score").alias("total")
+    )
+    totals = nights.join(spans, "partition_date").where("since <= loaded_on and loaded_on < until").groupBy("loaded_on", "partition_date").agg(
+        F.sum("reviews").alias("review_count"), F.sum("total").alias("review_score_total")
     )
     counted = nights.join(totals, ["loaded_on", "partition_date"], "left").withColumn("review_count", F.coalesce("review_count", F.lit(0)))
     before = F.lag("review_count").over(Window.partitionBy("partition_date").orderBy("loaded_on"))
@@ -58,7 +78,7 @@ def staged_changes(raw: DataFrame) -> DataFrame:
     A staged review can only change on nights when a load with it begins or ceases to count. Of
     copies that count over the same nights only the first can ever be staged, which keeps a hot id small.
     """
-    fields = mart_inputs(review_elements(distinct_loads(raw)), carry=(*LOAD_KEY, "pos"))
+    fields = mart_inputs(review_elements(raw), carry=(*LOAD_KEY, "pos"))
     copies = dedupe_earliest(fields.join(load_spans(raw), list(LOAD_KEY)), ("review_id", "since", "until"))
     nights = copies.select("review_id", F.explode(F.array("since", "until")).alias("night")).distinct()
     nights = nights.where(F.col("night") < F.lit(FOREVER)).select(F.col("review_id").alias("_id"), "night")

@@ -44,10 +44,10 @@ def catch_up(store: TableStore, raw: DataFrame, lookup: DataFrame, after: dt.dat
     staged = staged.where(F.col("partition_date").isin(days))
     tables = {name: project(staged) for name, project in TYPED.items()} | {MART: review_aggregate(mart_inputs(staged), lookup)}
     if not store.exists(MART):
-        store.overwrite_all(tables)
+        store.overwrite_all(tables, in_place=TYPED)
         return log
     for name, rows in tables.items():
-        store.replace_days(name, rows, days)
+        store.replace_days(name, rows, days, in_place=name in TYPED)
     return log
 
 

@@ -95,7 +95,7 @@ def build_runs(store: TableStore, pages: DataFrame, runs: DataFrame, lookup: Dat
     tables = {STAGING: store.overwrite(of_runs(STAGING), staged.withColumn("pos", F.col("pos").cast("int")))}
     typed = {name: project(tables[STAGING], RUN) for name, project in TYPED.items()}
     marts = review_aggregate(mart_inputs(tables[STAGING], carry=RUN), lookup, extra_keys=RUN)
-    written = store.overwrite_all({of_runs(name): rows for name, rows in (typed | {MART: marts}).items()})
+    written = store.overwrite_all({of_runs(name): rows for name, rows in (typed | {MART: marts}).items()}, in_place=[of_runs(name) for name in TYPED])
     tables |= {name: written[of_runs(name)] for name in (*typed, MART)}
     checks = store.overwrite(RUN_CHECKS, quality_gate(tables, by=RUN), partition_by=None)
     passed = windows.join(checks.where("not gate_passed"), "capture_id", "left_anti").select("capture_id", "requested_at")
@@ -119,7 +119,7 @@ def run_history(store: TableStore, pages: DataFrame, runs: DataFrame, lookup: Da
     staged = store.read(of_runs(STAGING)).join(windows.select("capture_id", "requested_at"), "capture_id")
     staged = store.overwrite(STAGING, dedupe_earliest(staged, STAGING_KEY, order).drop("capture_id", "requested_at"))
     tables = {name: project(staged) for name, project in TYPED.items()}
-    mart = store.overwrite_all(tables | {MART: of_last_runs(marts, runs)})[MART]
+    mart = store.overwrite_all(tables | {MART: of_last_runs(marts, runs)}, in_place=TYPED)[MART]
     store.overwrite(CHECKS, quality_gate({name: store.read(name) for name in MODEL_TABLES}), partition_by=None)
     export_last_passed(store, marts, runs)
     return mart

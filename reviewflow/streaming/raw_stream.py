@@ -60,7 +60,9 @@ class StagingMaintainer:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         loads = batch.dropDuplicates(["file_name", "loaded_at"]).select("file_name", "partition_date", "json_extract", "loaded_at")
         # Sorted by day, so that a later read of some days skips most row groups.
-        loads.sortWithinPartitions("partition_date").write.mode("overwrite").parquet(f"{self.loads_path}/batch_id={batch_id}")
+        written = f"{self.loads_path}/batch_id={batch_id}"
+        loads.sortWithinPartitions("partition_date").write.mode("overwrite").parquet(written)
+        loads = self.store.spark.read.schema(loads.schema).parquet(written)
         loads.where(parse_array("json_extract").isNull()).write.mode("overwrite").parquet(
             f"{self.quarantine_path}/batch_id={batch_id}"
         )

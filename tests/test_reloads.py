@@ -2,17 +2,21 @@
 
 import datetime as dt
 import json
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewflow.functions.json import json_number
 from reviewflow.jobs import common, marts
 from reviewflow.operators.entities import mart_inputs
+from reviewflow.operators.history import counted_spans, day_reloads, load_spans
 from reviewflow.operators.mart import review_aggregate
 from reviewflow.operators.staging import stage_mart_inputs, stage_reviews
 from reviewflow.plans import builds, extract
 from reviewflow.plans.builds import MART, MODEL_TABLES, Window
-from reviewflow.sources.raw import flatten_json_array, unreadable_elements
+from reviewflow.sources.raw import LOAD_KEY, flatten_json_array, review_elements, unreadable_elements
 from reviewflow.streaming.raw_stream import STAGING, StagingMaintainer
 from tests.helpers import rows_of, same_rows
 from tests.test_golden import D1, D4, LOADED, golden_lookup, golden_raw, review
@@ -53,6 +57,35 @@ def test_no_document_is_shuffled_for_a_trend(spark, odd):
     assert not any(name in exchange.split("\n")[1] for exchange in exchanges for name in ("json_extract", "document"))
 
 
+def exchanged(df):
+    """The columns of each shuffle in a plan."""
+    return [part.split("\n")[1] for part in df._jdf.queryExecution().executedPlan().toString().split("Exchange ")[1:]]
+
+
+def test_no_file_is_shuffled_to_find_unreadable_elements(spark):
+    assert not any("json_extract" in columns for columns in exchanged(unreadable_elements(golden_raw(spark))))
+
+
+def test_no_file_is_shuffled_to_log_the_nights(spark, odd):
+    """And a review that stays as it is has one row, however many nights reload its day."""
+    assert not any("json_extract" in columns for columns in exchanged(day_reloads(common.raw(spark, odd))))
+    loads = [raw_file(spark, "f", D4, [review("a", D4, 8.0)])]
+    loads += [raw_file(spark, "g", D4, [review("b", D4, float(i))], LOADED + dt.timedelta(days=i)) for i in range(1, 5)]
+    raw = reduce(DataFrame.union, loads)
+    copies = review_elements(raw).withColumn("review_score", json_number("document", "$.score")).join(load_spans(raw), list(LOAD_KEY))
+    assert counted_spans(copies).count() == 5
+    assert [r["review_score_total"] for r in day_reloads(raw).orderBy("loaded_on").collect()] == [8.0, 9.0, 10.0, 11.0, 12.0]
+
+
+def test_a_window_run_writes_its_documents_once_before_the_upsert(spark, monkeypatch):
+    store, lookup, day = common.new_store(spark, "written_once"), golden_lookup(spark), Window(D4, D4)
+    builds.window_build(store, golden_raw(spark), lookup, day)
+    copied, scratch = [], store._scratch
+    monkeypatch.setattr(store, "_scratch", lambda df, *more: copied.extend(df.columns) or scratch(df, *more))
+    builds.window_build(store, golden_raw(spark), lookup, day)
+    assert copied and "document" not in copied
+
+
 def test_a_window_run_drops_reviews_that_a_later_load_lacks(spark):
     store, lookup, day = common.new_store(spark, "reload_removed"), golden_lookup(spark), Window(D4, D4)
     first = raw_file(spark, "f", D4, [review("a", D4, 8.0), review("b", D4, 6.0)])
