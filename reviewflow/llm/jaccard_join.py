@@ -59,18 +59,18 @@ def shingle_set(text: bytes, shingle_words: int) -> np.ndarray:
 
 def size_classes(percent: int) -> np.ndarray:
     """First set size of each class; the larger of two linked sets lies in the class of the smaller one or in the next."""
-    firsts = [1]
+    ratio, firsts = max(2, -(-100 // percent)), [1]
     while firsts[-1] < 2**31:
-        firsts.append(max(firsts[-1] + 1, -(-firsts[-1] * 100**2 // percent**2)))
+        firsts.append(firsts[-1] * ratio)
     return np.array(firsts)
 
 
 def segment_keys(shingles: np.ndarray, classes: np.ndarray, percent: int, seed: int) -> np.ndarray:
-    """A key for each segment of a set; linked sets have one in common unless they are equal.
+    """Keys for some segments of a set; linked sets have one in common unless they are equal.
 
-    Linked sets of a class differ in ``differing`` shingles at most. Some spare segments make up for those
-    with one shingle or none, which tell little and are left out; a set with too many of them leaves out
-    the empty ones alone, if those aren't too many either.
+    All sets of a class are dealt to equally many segments. If two differ in ``differing`` of these at most, and
+    each keeps the first ``differing + 1`` in an order that depends on the segments alone, then the first one they
+    agree on is kept by both. Segments of many shingles come first, since those of few are often shared by chance.
     """
     keys = [np.empty(0, np.uint64)]
     own = int(np.searchsorted(classes, len(shingles), side="right")) - 1
@@ -78,19 +78,21 @@ def segment_keys(shingles: np.ndarray, classes: np.ndarray, percent: int, seed:
     # The next class only matters to sets that a larger one in it may be linked with.
     reaches_next = len(shingles) * 100 >= int(classes[own + 1]) * percent
     for chosen in (own, own + 1) if reaches_next else (own,):
-        differing = 2 * (100 - percent) * (int(classes[chosen + 1]) - 1) // (100 + percent)
-        if not differing or not len(shingles):
+        largest = int(classes[chosen + 1]) - 1
+        partner = min(largest, len(shingles) * 100 // percent)
+        differing = (100 - percent) * (len(shingles) + partner) // (100 + percent)
+        if not differing:
             continue
-        spare = 4 + differing // 5
-        segments = differing + 1 + spare
-        place = mixed % np.uint64(segments)
+        most = 2 * (100 - percent) * largest // (100 + percent)
+        segments = most + 5 + most // 5
+        place = (mixed % np.uint64(segments)).astype(np.int64)
         order = np.argsort(place)
-        filled, first = np.unique(place[order].astype(np.int64), return_index=True)
-        sums = np.zeros(segments, np.uint64)
+        filled, first, sizes = np.unique(place[order], return_index=True, return_counts=True)
+        sums, rank = np.zeros(segments, np.uint64), np.full(segments, 63, np.uint64)
         sums[filled] = np.add.reduceat(scramble(mixed[order], 7), first)
-        choices = (filled[np.diff(np.append(first, len(order))) > 1], filled, np.arange(segments))
-        kept = next(chosen for chosen in choices if segments - len(chosen) <= spare)
-        keys.append(scramble(sums[kept] + scramble(kept.astype(np.uint64), chosen + 1)))
+        rank[filled] -= np.minimum(sizes, 63).astype(np.uint64)
+        named = scramble(sums + scramble(np.arange(segments, dtype=np.uint64), chosen + 1))
+        keys.append(np.sort((rank << np.uint64(58)) | (named >> np.uint64(6)))[: differing + 1])
     return np.concatenate(keys)
 
 
@@ -119,28 +121,26 @@ def distances(shingles: np.ndarray, others: list[np.ndarray]) -> list[float]:
 
 
 def parts_of_regions(members: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Cut regions into parts that fit a task: ``members`` with ``part``, and the pairs of parts that must meet.
+    """Cut large regions into parts that fit a task: ``members`` with ``part``, and the pairs of parts that must meet.
 
     Documents near a pivot are linked through it, so parts that lie wholly near one pivot need not meet.
     """
     radius = 1 - percent / 100
-    cost = F.size("shingles") + DOCUMENT_COST
-    large = members.groupBy("region").agg(F.sum(cost).alias("cost")).where(F.col("cost") > PART_SHINGLES).select("region")
     first = Window.partitionBy("region").orderBy(F.xxhash64("node"), "node")
-    chosen = members.join(large, "region", "left_semi").withColumn("nth", F.row_number().over(first)).where(F.col("nth") <= PIVOTS)
+    chosen = members.withColumn("nth", F.row_number().over(first)).where(F.col("nth") <= PIVOTS)
     pivots = chosen.groupBy("region").agg(F.collect_list(F.struct("node", "shingles")).alias("pivots"))
 
     @F.arrow_udf("array<double>")
     def to_pivots(shingles: pa.Array, regions: pa.Array) -> pa.Array:
         rows = zip(lists_of(shingles), regions)
-        return pa.array([distances(own, lists_of(near.values)) if near.is_valid else [] for own, near in rows], pa.list_(pa.float64()))
+        return pa.array([distances(own, lists_of(near.values)) for own, near in rows], pa.list_(pa.float64()))
 
-    measured = members.join(pivots, "region", "left").withColumn("far", to_pivots("shingles", "pivots.shingles"))
+    measured = members.join(pivots, "region").withColumn("far", to_pivots("shingles", "pivots.shingles"))
     near = F.array_position("far", F.array_min("far"))
     ring = F.floor(F.array_min("far") / F.lit(radius))
-    cells = measured.select("region", "node", "shingles", "far", F.coalesce("pivots.node", F.array().cast("array<bigint>")).alias("pivots"),
-                            F.coalesce(near, F.lit(0)).alias("cell"), F.coalesce(ring, F.lit(0)).alias("ring")).checkpoint()
-    sizes = cells.groupBy("region", "cell", "ring").agg(F.ceil(F.sum(cost) / PART_SHINGLES).alias("pieces"))
+    cells = measured.select("region", "node", "shingles", "cost", "far", "pivots.node", near.alias("cell"), ring.alias("ring"))
+    cells = cells.toDF("region", "node", "shingles", "cost", "far", "pivots", "cell", "ring").checkpoint()
+    sizes = cells.groupBy("region", "cell", "ring").agg(F.ceil(F.sum("cost") / PART_SHINGLES).alias("pieces"))
     piece = F.pmod(F.xxhash64("node", F.lit(1)), F.col("pieces"))
     placed = cells.join(sizes, ["region", "cell", "ring"]).withColumn("part", F.concat_ws("-", "cell", "ring", piece))
     spans = placed.groupBy("region", "part").agg(
@@ -182,8 +182,21 @@ def link_meeting(docs: pa.Table, percent: int) -> pa.Table:
     return pa.table({"node": nodes[linked], "low": nodes[label[linked]]})
 
 
-def region_links(members: DataFrame, percent: int) -> DataFrame:
-    """Links between ``members`` (``region``, ``node``, ``shingles``) that join up all linked ones of a region."""
+def region_links(sets: DataFrame, regions: DataFrame, percent: int) -> DataFrame:
+    """Links between ``sets`` (``node``, ``shingles``, ``cost``) that join up all linked ones of a region (``region``, ``node``).
+
+    A region that fits a task is compared there at once; only larger ones are cut into parts.
+    """
+    costs = sets.select("node", "cost").join(regions, "node").groupBy("region").agg((F.sum("cost") > PART_SHINGLES).alias("large"))
+    sized = regions.join(costs, "region").checkpoint()
+    whole = sets.join(sized.where("not large"), "node").select("region", "node", "shingles", F.lit(0).alias("side"))
+    links = whole.groupBy("region").applyInArrow(lambda docs: link_meeting(docs, percent), "node bigint, low bigint")
+    large = sized.where("large").select("region", "node")
+    return links if large.isEmpty() else links.union(links_of_parts(sets.join(large, "node"), percent))
+
+
+def links_of_parts(members: DataFrame, percent: int) -> DataFrame:
+    """Links that join up all linked documents of each large region."""
     placed, meetings = parts_of_regions(members, percent)
     pivot = F.explode(F.filter(F.arrays_zip("far", "pivots"), lambda p: p["far"] <= 1 - percent / 100 - 1e-9)).alias("p")
     to_pivots = placed.select("node", pivot).select("node", F.col("p.pivots").alias("low"))
@@ -196,8 +209,8 @@ def region_links(members: DataFrame, percent: int) -> DataFrame:
     return found.union(to_pivots).where("node != low")
 
 
-def regions_of(described: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """``(region, node, shingles)`` of all documents that may be linked with another one of their region.
+def regions_of(described: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """``(node, shingles, cost)`` of all documents that may be linked with another one, and their ``(region, node)``.
 
     Unrelated documents may share a segment by chance, when a common passage alone fills it. They do so anew each time
     that shingles are dealt to other segments; linked documents always share one. So large regions are cut
@@ -216,15 +229,18 @@ def regions_of(described: DataFrame, docs: DataFrame, shingle_words: int, percen
     folder = new_run_folder(docs.sparkSession, "neighbourhoods")
     neighbourhoods(described.select(F.lit(0).alias("region"), "node", "keys")).write.parquet(folder)
     regions = docs.sparkSession.read.parquet(folder)
-    sets = docs.join(regions, "node").select("node", shingled("body").alias("shingles")).checkpoint()
+    sets = docs.join(regions, "node").select("node", shingled("body").alias("shingles"))
+    sets = sets.withColumn("cost", F.size("shingles") + DOCUMENT_COST).checkpoint()
     before = math.inf
     for seed in count(1):
         sizes = regions.groupBy("region").agg(F.count(F.lit(1)).cast("double").alias("size")).where(F.col("size") > REGION_DOCUMENTS)
         pairs = sizes.agg(F.sum(F.col("size") * F.col("size"))).first()[0] or 0
         if not pairs or 2 * pairs >= before:
-            return sets.join(regions, "node")
+            return sets, regions
         before, large = pairs, sizes.select("region")
-        keyed = sets.join(regions.join(large, "region", "left_semi"), "node").select("region", "node", dealt(seed)("shingles").alias("keys"))
+        # Keys take less room than the sets, so they are what is moved.
+        keys = sets.select("node", dealt(seed)("shingles").alias("keys"))
+        keyed = keys.join(regions.join(large, "region", "left_semi"), "node").select("region", "node", "keys")
         regions = regions.join(large, "region", "left_anti").unionByName(neighbourhoods(keyed)).checkpoint()
 
 
@@ -253,7 +269,12 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -
     marked = texts.select("node", described("body").alias("set")).select("node", "set.*").checkpoint()
     # Equal sets are one node, named by the smallest doc_id.
     distinct = marked.where("same is not null").groupBy("same").agg(F.min("node").alias("node")).checkpoint()
-    links = region_links(regions_of(marked.join(distinct, ["same", "node"]), texts, shingle_words, percent), percent)
+    # The copies are mostly few. Read back from files, so that Spark knows their size and leaves the keys where they are.
+    folder = new_run_folder(docs.sparkSession, "copies")
+    copies = marked.select("same", "node").join(distinct.withColumnRenamed("node", "first"), "same").where("node != first")
+    copies.select("same", "node").write.parquet(folder)
+    described_once = marked.where("same is not null and node is not null").join(docs.sparkSession.read.parquet(folder), ["same", "node"], "left_anti")
+    links = region_links(*regions_of(described_once, texts, shingle_words, percent), percent)
     roots = connected_components(links)
     named = distinct.join(roots, "node", "left").select("same", F.coalesce("root", "node").alias("component_id"))
     # A text without words is a group of its own.

@@ -59,6 +59,13 @@ def test_linked_sets_share_a_segment():
             assert left == right or keys[0] & keys[1]
 
 
+def test_keys_take_little_room():
+    drawn = random.Random(6)
+    classes = jaccard_join.size_classes(85)
+    sets = [jaccard_join.np.array(sorted(drawn.sample(range(2**60), size)), "uint64") for size in range(100, 1000, 20)]
+    assert 4 * sum(len(jaccard_join.segment_keys(own, classes, 85, 0)) for own in sets) < sum(map(len, sets))
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     found = [tuple(row) for row in jaccard_join.similar_groups(docs).collect()]
