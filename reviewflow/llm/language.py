@@ -13,6 +13,7 @@ from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,28 +25,35 @@ NGRAM_LENGTHS = (4, 3, 2, 1)
 # The model is bounded by the documents it learns from, per language.
 SAMPLE_DOCUMENTS = 1_000
 HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+COUNTS = pa.schema({"lang": pa.string(), "word": pa.string(), "count": pa.int64()})
+# Words whose n-grams are held at a time while they are counted.
+WORDS_AT_ONCE = 20_000
 
 
 class LanguageModel:
-    """Log frequencies by language of words and n-grams, with ``languages`` in alphabetical order."""
-
-    def __init__(self, counts: list[tuple[str, str, int]]) -> None:
-        self.languages = sorted({lang for lang, _, _ in counts})
-        column = {lang: i for i, lang in enumerate(self.languages)}
-        langs = np.array([column[lang] for lang, _, _ in counts], np.int64)
-        times = np.array([count for _, _, count in counts], np.float64)
-        self.words: dict[str, int] = {}
-        places = np.array([self.words.setdefault(word, len(self.words)) for _, word, _ in counts], np.int64)
-        self.word_scores = log_frequencies(places, langs, times, len(column))
-        self.grams = {}
-        for n in NGRAM_LENGTHS if counts else ():
-            grams, owner = ngrams([word for _, word, _ in counts], n)
-            known, places = np.unique(grams, return_inverse=True)
-            self.grams[n] = known, log_frequencies(places, langs[owner], times[owner], len(column))
+    """Log frequencies by language of words and n-grams, with ``languages`` in alphabetical order.
+
+    ``counts`` has a language, a word and its count there in each row. Words stay in Arrow
+    arrays: as Python objects, those of a large sample take many times the room.
+    """
+
+    def __init__(self, counts: list[tuple[str, str, int]] | pa.Table) -> None:
+        if not isinstance(counts, pa.Table):
+            counts = pa.Table.from_pylist([dict(zip(COUNTS.names, row)) for row in counts], COUNTS)
+        self.languages = sorted(counts["lang"].unique().to_pylist())
+        langs = pc.index_in(counts["lang"], pa.array(self.languages, pa.string())).to_numpy()
+        times = counts["count"].to_numpy().astype(np.float64)
+        words = counts["word"].combine_chunks()
+        encoded = words.dictionary_encode()
+        self.words = encoded.dictionary
+        table = np.zeros((len(self.words), len(self.languages)))
+        np.add.at(table, (encoded.indices.to_numpy(), langs), times)
+        self.word_scores = log_frequencies(table)
+        self.grams = {n: count_ngrams(words, langs, times, n) for n in NGRAM_LENGTHS} if len(words) else {}
 
     def score_words(self, words: list[str]) -> np.ndarray:
         """One row per word: its own log frequencies, or the mean of those of its longest known n-grams, or zeros."""
-        places = np.array([self.words.get(word, -1) for word in words])
+        places = pc.index_in(pa.array(words, pa.string()), self.words).fill_null(-1).to_numpy()
         scores = np.where(places[:, None] >= 0, self.word_scores[places], 0.0)
         unseen = np.flatnonzero(places < 0)
         for n, (known, gram_scores) in self.grams.items():
@@ -98,11 +106,25 @@ def ngrams(words: list[str], n: int) -> tuple[np.ndarray, np.ndarray]:
     return grams, np.repeat(np.arange(len(words)), sizes)[start]
 
 
-def log_frequencies(places: np.ndarray, langs: np.ndarray, times: np.ndarray, languages: int) -> np.ndarray:
-    """Logs of each language's smoothed shares, one row per place."""
-    table = np.full((places.max(initial=-1) + 1, languages), 0.5)
-    np.add.at(table, (places, langs), times)
-    return np.log(table / table.sum(axis=0))
+def count_ngrams(words: pa.StringArray, langs: np.ndarray, times: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams of words in order, and their log frequencies by language."""
+    known, table = np.empty(0, np.uint64), np.zeros((0, langs.max() + 1))
+    for start in range(0, len(words), WORDS_AT_ONCE):
+        some = slice(start, start + WORDS_AT_ONCE)
+        grams, owner = ngrams(words[some].to_pylist(), n)
+        both = np.union1d(known, grams)
+        grown = np.zeros((len(both), table.shape[1]))
+        grown[np.searchsorted(both, known)] = table
+        np.add.at(grown, (np.searchsorted(both, grams), langs[some][owner]), times[some][owner])
+        known, table = both, grown
+    return known, log_frequencies(table)
+
+
+def log_frequencies(table: np.ndarray) -> np.ndarray:
+    """Logs of each language's smoothed shares of a table of counts, one column per language."""
+    smoothed = table + 0.5
+    smoothed /= smoothed.sum(axis=0)
+    return np.log(smoothed, out=smoothed)
 
 
 def train(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> LanguageModel:
@@ -118,7 +140,7 @@ def train(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> Language
     shares = F.create_map(*[F.lit(part) for lang, count in held.items() for part in (lang, sample_documents / count)])
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1))
     counts = labelled.where(hash_position("doc_id") < shares[F.col("lang")]).select("lang", F.explode(words).alias("word")).groupBy("lang", "word").count()
-    return LanguageModel([(r["lang"], r["word"], r["count"]) for r in counts.orderBy("lang", "word").collect()])
+    return LanguageModel(counts.toArrow())
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:

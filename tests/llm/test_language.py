@@ -1,4 +1,5 @@
 import os
+import tracemalloc
 
 from pyspark.sql import functions as F
 
@@ -19,6 +20,17 @@ def test_without_labels_nothing_is_decided(spark):
     assert [tuple(r)[1:] for r in language.identify(docs, language.train(docs)).collect()] == [("und", 0.0)]
 
 
+def test_a_large_vocabulary_takes_little_memory(spark):
+    word = "translate(substr(md5(concat(id, '-', i)), 1, 9), '0123456789', 'ghijklmnop')"
+    docs = spark.range(900).selectExpr("id AS doc_id", f"array_join(transform(sequence(1, 200), i -> {word}), ' ') AS text", "'en' AS lang")
+    tracemalloc.start()
+    model = language.train(docs)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(model.words) > 179_000
+    assert peak < 50_000_000
+
+
 def test_accuracy_on_held_out_documents(spark, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
     held_out = F.col("doc_id") % 4 == 1
