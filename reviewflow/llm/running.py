@@ -22,24 +22,19 @@ def running_totals(rows: DataFrame, groups: list[str], position: str, amount: st
     Positions are spread evenly over [0, 1), so equal slices of that range hold
     about ``ROWS_PER_CHUNK`` rows at most. Each slice is summed by itself and
     starts from the total of the slices before it; no task ever sorts a whole group.
-    Null group values form a group. ``rows`` is read three times.
+    Null group values form a group. ``rows`` is read three times and moved once: the
+    total before a slice comes as one more row at its start, so nothing is joined.
     """
     slices = max(1, math.ceil(rows.count() / ROWS_PER_CHUNK))
     cut = rows.withColumn("_slice", F.floor(F.col(position) * slices))
     earlier = Window.partitionBy(*groups).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     sums = cut.groupBy(*groups, "_slice").agg(F.sum(amount).alias("_sum"))
-    starts = sums.select(
-        *[F.col(g).alias(f"_{g}") for g in groups],
-        F.col("_slice").alias("_start_slice"),
-        F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_start"),
-    )
-    same = F.col("_slice") == F.col("_start_slice")
-    for g in groups:
-        same = same & F.col(g).eqNullSafe(F.col(f"_{g}"))
+    before = F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias(amount)
+    starts = sums.select(*groups, "_slice", before, F.lit(-1.0).alias(position))
     inside = Window.partitionBy(*groups, "_slice").orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        cut.withColumn("_inside", F.sum(amount).over(inside))
-        .join(starts, same)
-        .withColumn(out, F.col("_start") + F.col("_inside"))
-        .drop("_slice", "_inside", "_start_slice", "_start", *[f"_{g}" for g in groups])
+        cut.unionByName(starts, allowMissingColumns=True)
+        .withColumn(out, F.sum(amount).over(inside))
+        .where(F.col(position) >= 0)
+        .drop("_slice")
     )
