@@ -107,14 +107,32 @@ def lists_of(column: pa.Array) -> list[np.ndarray]:
     return np.split(column.flatten().to_numpy(zero_copy_only=False).view(np.uint64), ends)[:-1]
 
 
-def neighbourhoods(keyed: DataFrame) -> DataFrame:
-    """``(node, region)``: nodes joined up by common keys. ``keyed`` has ``region``, ``node`` and ``keys``; a region is never left."""
+def key_links(keyed: DataFrame) -> DataFrame:
+    """``(node, low)``: links that join up all nodes with common keys. ``keyed`` has ``region``, ``node`` and ``keys``; a region is never left."""
     rows = keyed.select("region", "node", F.explode("keys").alias("key"))
     lowest = F.min("node").over(Window.partitionBy("region", "key")).alias("low")
-    links = rows.select("node", lowest).where("node != low").distinct()
+    return rows.select("node", lowest).where("node != low").distinct()
+
+
+def neighbourhoods(links: DataFrame) -> DataFrame:
+    """``(node, region)``: nodes joined up by links."""
     return connected_components(links).withColumnRenamed("root", "region")
 
 
+def links_of_sets(marked: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Links by common keys between the nodes that stand for a set each.
+
+    The keys are most of what is moved here, so they go straight to their own kind, under a short hash of their set.
+    Only the links found are given the nodes' names. Two sets of one hash would share a neighbourhood, no more.
+    """
+    short = F.shiftrightunsigned(F.xxhash64("same"), 16)
+    links = key_links(marked.select(F.lit(0).alias("region"), short.alias("node"), "keys")).toDF("a", "b")
+    names = distinct.where("node is not null").select(short.alias("name"), "node")
+    for side in ("a", "b"):
+        links = links.join(names.toDF(side, f"node_{side}"), side)
+    return links.select("node_a", "node_b")
+
+
 def distances(shingles: np.ndarray, others: list[np.ndarray]) -> list[float]:
     shared = [np.isin(other, shingles, assume_unique=True).sum() for other in others]
     return [1 - both / (len(shingles) + len(other) - both) for both, other in zip(shared, others)]
@@ -209,9 +227,11 @@ def links_of_parts(members: DataFrame, percent: int) -> DataFrame:
     return found.union(to_pivots).where("node != low")
 
 
-def regions_of(described: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> tuple[DataFrame, DataFrame]:
+def regions_of(links: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """``(node, shingles, cost)`` of all documents that may be linked with another one, and their ``(region, node)``.
 
+    ``links`` join up all documents with a common segment.
+
     Unrelated documents may share a segment by chance, when a common passage alone fills it. They do so anew each time
     that shingles are dealt to other segments; linked documents always share one. So large regions are cut
     anew until they are small or that no longer halves the pairs inside them.
@@ -227,7 +247,7 @@ def regions_of(described: DataFrame, docs: DataFrame, shingle_words: int, percen
 
     # Read back from files, so that Spark knows its size: mostly small enough to leave the texts where they are.
     folder = new_run_folder(docs.sparkSession, "neighbourhoods")
-    neighbourhoods(described.select(F.lit(0).alias("region"), "node", "keys")).write.parquet(folder)
+    neighbourhoods(links).write.parquet(folder)
     regions = docs.sparkSession.read.parquet(folder)
     sets = docs.join(regions, "node").select("node", shingled("body").alias("shingles"))
     sets = sets.withColumn("cost", F.size("shingles") + DOCUMENT_COST).checkpoint()
@@ -241,7 +261,7 @@ def regions_of(described: DataFrame, docs: DataFrame, shingle_words: int, percen
         # Keys take less room than the sets, so they are what is moved.
         keys = sets.select("node", dealt(seed)("shingles").alias("keys"))
         keyed = keys.join(regions.join(large, "region", "left_semi"), "node").select("region", "node", "keys")
-        regions = regions.join(large, "region", "left_anti").unionByName(neighbourhoods(keyed)).checkpoint()
+        regions = regions.join(large, "region", "left_anti").unionByName(neighbourhoods(key_links(keyed))).checkpoint()
 
 
 def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -256,25 +276,20 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -
     classes = size_classes(percent)
 
     @F.arrow_udf("struct<n_shingles: bigint, same: binary, keys: array<bigint>>")
-    def described(texts: pa.Array) -> pa.Array:
+    def described(texts: pa.Array, named: pa.Array) -> pa.Array:
         sets = [shingle_set(text.as_py(), shingle_words) for text in texts]
-        columns = [
-            pa.array([len(own) for own in sets], pa.int64()),
-            pa.array([xxh3_128_digest(own.tobytes()) if len(own) else None for own in sets], pa.binary()),
-            list_array([segment_keys(own, classes, percent, 0) for own in sets]),
-        ]
+        same = [xxh3_128_digest(own.tobytes()) if len(own) else None for own in sets]
+        # Keys once for all copies that come together, so that a large group of copies has few rows for each key.
+        chosen = {digest: i for i, (digest, has_id) in enumerate(zip(same, named.to_pylist())) if digest and has_id}
+        keys = [segment_keys(own, classes, percent, 0) if chosen.get(same[i]) == i else own[:0] for i, own in enumerate(sets)]
+        columns = [pa.array([len(own) for own in sets], pa.int64()), pa.array(same, pa.binary()), list_array(keys)]
         return pa.StructArray.from_arrays(columns, ["n_shingles", "same", "keys"])
 
     texts = docs.select(F.col("doc_id").alias("node"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("body"))
-    marked = texts.select("node", described("body").alias("set")).select("node", "set.*").checkpoint()
+    marked = texts.select("node", described("body", F.col("node").isNotNull()).alias("set")).select("node", "set.*").checkpoint()
     # Equal sets are one node, named by the smallest doc_id.
     distinct = marked.where("same is not null").groupBy("same").agg(F.min("node").alias("node")).checkpoint()
-    # The copies are mostly few. Read back from files, so that Spark knows their size and leaves the keys where they are.
-    folder = new_run_folder(docs.sparkSession, "copies")
-    copies = marked.select("same", "node").join(distinct.withColumnRenamed("node", "first"), "same").where("node != first")
-    copies.select("same", "node").write.parquet(folder)
-    described_once = marked.where("same is not null and node is not null").join(docs.sparkSession.read.parquet(folder), ["same", "node"], "left_anti")
-    links = region_links(*regions_of(described_once, texts, shingle_words, percent), percent)
+    links = region_links(*regions_of(links_of_sets(marked, distinct), texts, shingle_words, percent), percent)
     roots = connected_components(links)
     named = distinct.join(roots, "node", "left").select("same", F.coalesce("root", "node").alias("component_id"))
     # A text without words is a group of its own.

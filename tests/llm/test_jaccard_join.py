@@ -72,3 +72,19 @@ def test_odd_rows(spark):
     assert len(found) == docs.count()
     assert {row[0]: row[2] for row in found if row[0] is not None} == {1: 1, 2: 1, 3: 3, 4: 4, 5: 5, 6: 6, 7: 6, 8: 8, -9: -9}
     assert jaccard_join.similar_groups(docs.limit(0)).collect() == []
+
+
+def test_keys_are_not_moved_to_leave_copies_out(spark, monkeypatch, capsys):
+    connected = jaccard_join.connected_components
+    monkeypatch.setattr(jaccard_join, "connected_components", lambda links: (links.explain(), connected(links))[1])
+    docs = spark.createDataFrame(made_up_families(3, 4, 3) * 2, SCHEMA)
+    assert jaccard_join.similar_groups(docs).count() == 24
+    below_keys = capsys.readouterr().out.split("Generate explode(", 1)[1].split("Physical Plan")[0]
+    assert "Join" not in below_keys
+
+
+def test_copies_with_and_without_id_keep_their_links(spark):
+    words = made_up_words(100, 9)
+    rows = [(None, words, None, None), (5, words, None, None), (4, words, None, None), (None, words, None, None), (9, words + " end", None, None)]
+    found = jaccard_join.similar_groups(spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()
+    assert [row["component_id"] for row in found] == [4] * 5
